@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltline.session import ship_by_value
+
 #: Largest support-vector table loaded as side data.
 MAX_SUPPORT_VECTORS = 200_000
 _ROWS_PER_BLOCK = 512
@@ -98,3 +100,6 @@ def logistic_probability(features: Column, weights: list[float], intercept: floa
     for i, w in enumerate(weights):
         margin = margin + F.lit(float(w)) * features.getItem(i)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+ship_by_value(__name__)

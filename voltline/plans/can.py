@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from voltline.functions.names import clean_name
 from voltline.operators import can, features, timeseries
 from voltline.plans.common import materialize
-from voltline.session import run_dir, use_utc
+from voltline.session import ship_by_value, run_dir, use_utc
 from voltline.sources.tables import read_table
 
 FEATURE_PLAN_SQL = """
@@ -383,3 +383,6 @@ def can_diagnosis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     diagnosis = materialize(spark, job.diagnosis, "can-diagnosis")
     job.archive(diagnosis, run_dir(spark, "can-archive"))
     return diagnosis
+
+
+ship_by_value(__name__)

@@ -10,9 +10,12 @@ without that setting gets a private scratch folder.
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
+
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -76,3 +79,17 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file://"):
         os.makedirs(path.replace("file://", ""), exist_ok=True)
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value.
+
+    Executors then need only PySpark, NumPy and PyArrow, not this package.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
