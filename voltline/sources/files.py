@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltline.session import run_dir
+
 #: ISO-8601 UTC text with microseconds, e.g. 2026-03-01T10:14:02.123456Z.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -45,7 +47,7 @@ def read_json_objects(spark: SparkSession, path: str, schema: T.StructType) -> t
     """
     corrupt = "_corrupt_record"
     read_schema = T.StructType(list(schema.fields) + [T.StructField(corrupt, T.StringType(), True)])
-    raw = (
+    parsed = (
         spark.read.schema(read_schema)
         .option("multiLine", True)
         .option("mode", "PERMISSIVE")
@@ -54,6 +56,10 @@ def read_json_objects(spark: SparkSession, path: str, schema: T.StructType) -> t
         .json(path)
         .withColumn("path", F.col("_metadata.file_path"))
     )
+    # the parse is written once, so rows and rejects never re-read the raw files
+    staged = run_dir(spark, "json-import")
+    parsed.write.mode("overwrite").parquet(staged)
+    raw = spark.read.parquet(staged)
     rows = raw.where(F.col(corrupt).isNull()).select(*schema.fieldNames())
     rejects = raw.where(F.col(corrupt).isNotNull()).select("path", F.lit("not valid JSON").alias("error")).distinct()
     return rows, rejects
