@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltline.operators.evaluate import compute_once
+
 #: Largest signal catalogue accepted as side data.
 MAX_CATALOGUE_ROWS = 100_000
 #: Frame carrying the charger identification, and its serial-number signal.
@@ -155,15 +157,17 @@ def parse_frames(rows: DataFrame) -> DataFrame:
         .when(F.col("data").isNull(), F.lit("missing data field"))
         .when(~F.col("_hex").rlike(_HEX_PAYLOAD), F.lit("malformed payload"))
     )
-    staged = staged.withColumn("reason", reason)
-    good = F.col("reason").isNull()
-    return staged.select(
-        *[c for c in rows.columns],
-        F.when(good, F.col("_fid")).alias("frame_id"),
-        F.when(good, (F.length("_hex") / 2).cast("int")).alias("n_bytes"),
-        F.when(good, F.conv(F.col("_hex"), 16, -10).cast("bigint")).alias("word"),
-        F.when(good, parse_log_time(F.col("recvtime"))).alias("ts"),
-        "reason",
+    good = reason.isNull()
+    return compute_once(
+        staged,
+        {
+            "frame_id": F.when(good, F.col("_fid")),
+            "n_bytes": F.when(good, (F.length("_hex") / 2).cast("int")),
+            "word": F.when(good, F.conv(F.col("_hex"), 16, -10).cast("bigint")),
+            "ts": F.when(good, parse_log_time(F.col("recvtime"))),
+            "reason": reason,
+        },
+        drop=("_fid", "_hex"),
     )
 
 
@@ -287,8 +291,8 @@ def decode_frames(frames: DataFrame, catalogue: DataFrame) -> DataFrame:
         F.when(F.col("ts").isNull(), F.lit("receive time missing or invalid"))
         .when(F.col("n_bytes") < F.col("needed_bytes"), F.lit("payload too short for the frame's signals"))
     )
-    out = joined.withColumn("frame_reason", reason)
-    return out.withColumn("decoded", F.when(F.col("frame_reason").isNull(), F.expr(_DECODE_SQL))).drop("signals", "needed_bytes")
+    decoded = F.when(reason.isNull(), F.expr(_DECODE_SQL))
+    return compute_once(joined, {"frame_reason": reason, "decoded": decoded}, drop=("signals", "needed_bytes"))
 
 
 def signal_rows(decoded_frames: DataFrame) -> DataFrame:

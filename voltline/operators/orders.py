@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltline.operators.evaluate import compute_once
+
 DEFAULT_TEXT = "World"
 NEW_STATUS, NEW_PRIORITY = 2, 2
 
@@ -100,7 +102,9 @@ def parse_work_logs(texts: DataFrame) -> DataFrame:
         .when(F.col("quantity") == 0, F.lit("zero_quantity"))
         .otherwise(F.lit("ok"))
     )
-    return staged.withColumn("status", status).drop("_e", *[f"_{k}" for k in fields])
+    out = {k: F.col(k) for k in typed}
+    out["status"] = status
+    return compute_once(staged, out, drop=("_e", *[f"_{k}" for k in fields]))
 
 
 MESSAGE_COLUMNS = ["event_id", "seq", "riga", "start_ts", "end_ts", "quantity", "suit", "employee", "task"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltline.operators.evaluate import compute_once
 from voltline.functions.text import ASCII_WORD, csv_field_value, csv_prefix_pattern, long_or_null, tokens
 
 
@@ -46,15 +47,17 @@ def parse_game_events(lines: DataFrame, line: str = "line") -> DataFrame:
     )
     staged = staged.withColumns({"_score": long_or_null(F.col("_f3")), "_ms": long_or_null(F.col("_f4"))})
     ok = F.coalesce(F.col("_matched") & F.col("_score").isNotNull() & F.col("_ms").isNotNull(), F.lit(False))
-    staged = staged.withColumn("parsed", ok)
-    return staged.withColumns(
+    return compute_once(
+        staged,
         {
+            "parsed": ok,
             "user": F.when(ok, csv_field_value(raw[0])),
             "team": F.when(ok, csv_field_value(raw[1])),
             "score": F.when(ok, F.col("_score")),
             "timestamp": F.when(ok, F.col("_ms").cast("double") / F.lit(1000.0)),
-        }
-    ).drop("_matched", "_f3", "_f4", "_score", "_ms")
+        },
+        drop=("_matched", "_f3", "_f4", "_score", "_ms"),
+    )
 
 
 def sum_score_by(events: DataFrame, field: str) -> DataFrame:
