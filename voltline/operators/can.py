@@ -56,10 +56,10 @@ def headers(lines: DataFrame) -> DataFrame:
     return first.withColumns({"names": names, "clean_names": F.transform(names, lambda n: F.replace(n, F.lit(" "), F.lit("")))})
 
 
-def require_columns(lines: DataFrame) -> DataFrame:
+def require_columns(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     """Per distinct log: whether its header names ID, data and Recvtime, and ``accepted``."""
     logs = lines.select("log_id").distinct()
-    h = headers(lines)
+    h = headers(lines) if header_table is None else header_table
     out = logs.join(h, "log_id", "left")
     flags = {
         "has_id": F.coalesce(F.array_contains("clean_names", "ID"), F.lit(False)),
@@ -80,13 +80,14 @@ def header_profile(lines: DataFrame) -> DataFrame:
     ).select("log_id", F.col("position").cast("int"), F.col("f.n").alias("name"), F.col("f.c").alias("clean_name"))
 
 
-def read_csv_rows(lines: DataFrame) -> DataFrame:
+def read_csv_rows(lines: DataFrame, header_table: DataFrame | None = None) -> DataFrame:
     """Data lines of accepted logs with their raw ``recvtime``, ``id`` and ``data`` fields.
 
     Lines after the header, empty lines skipped, split at every comma and
     matched to header names by position; a short line gives null fields.
+    The raw ``line`` is kept for reject reports.
     """
-    h = headers(lines)
+    h = headers(lines) if header_table is None else header_table
     pos = {c: F.array_position(F.col("clean_names"), c) for c in REQUIRED_COLUMNS}
     h = h.where((pos["ID"] > 0) & (pos["data"] > 0) & (pos["Recvtime"] > 0)).select(
         "log_id", "header_no", pos["ID"].alias("_pid"), pos["data"].alias("_pdata"), pos["Recvtime"].alias("_ptime")
@@ -97,6 +98,7 @@ def read_csv_rows(lines: DataFrame) -> DataFrame:
     return body.select(
         "log_id",
         F.col("line_no").alias("seq"),
+        "line",
         F.try_element_at(fields, F.col("_ptime").cast("int")).alias("recvtime"),
         F.try_element_at(fields, F.col("_pid").cast("int")).alias("id"),
         F.try_element_at(fields, F.col("_pdata").cast("int")).alias("data"),
@@ -177,11 +179,11 @@ def parse_frames(rows: DataFrame) -> DataFrame:
 
 def catalogue_rows(signal_defs: DataFrame, limit: int = MAX_CATALOGUE_ROWS) -> list[dict]:
     """The signal catalogue as plain rows, refusing tables above ``limit`` rows."""
-    n = signal_defs.count()
-    if n > limit:
-        raise ValueError(f"signal catalogue has {n} rows, more than the side-data limit {limit}")
     cols = ["frame_id", "signal", "start", "length", "little_endian", "signed", "is_float", "scale", "offset", "choices", "categorical", "kept"]
-    rows = list({(r["frame_id"], r["signal"]): r.asDict() for r in signal_defs.select(*cols).collect()}.values())
+    fetched = signal_defs.select(*cols).limit(limit + 1).collect()
+    if len(fetched) > limit:
+        raise ValueError(f"signal catalogue has more than the side-data limit of {limit} rows")
+    rows = list({(r["frame_id"], r["signal"]): r.asDict() for r in fetched}.values())
     big_endian = [r for r in rows if not r["little_endian"]]
     if big_endian:
         raise ValueError("big-endian signals are not supported: " + ", ".join(r["signal"] for r in big_endian))

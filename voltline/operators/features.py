@@ -25,10 +25,10 @@ def feature_plan(fault_model: DataFrame, scaler_params: DataFrame) -> DataFrame:
 
 
 def collect_plan(plan: DataFrame, limit: int = MAX_MODEL_FEATURES) -> list[dict]:
-    n = plan.count()
-    if n > limit:
-        raise ValueError(f"feature plan has {n} rows, more than the side-data limit {limit}")
-    rows = [r.asDict() for r in plan.orderBy("position").collect()]
+    fetched = plan.limit(limit + 1).collect()
+    if len(fetched) > limit:
+        raise ValueError(f"feature plan has more than the side-data limit of {limit} rows")
+    rows = sorted((r.asDict() for r in fetched), key=lambda r: r["position"])
     if len({r["intercept"] for r in rows}) > 1:
         raise ValueError("the model intercept must be equal on every row")
     return rows

@@ -29,10 +29,10 @@ def load_svm(svm_vectors: DataFrame, limit: int = MAX_SUPPORT_VECTORS) -> dict:
 
     Refuses tables above ``limit`` rows rather than collecting them.
     """
-    n = svm_vectors.count()
-    if n > limit:
-        raise ValueError(f"support-vector table has {n} rows, more than the side-data limit {limit}")
-    rows = svm_vectors.select("sv_id", "sv", "dual_coef", "gamma", "intercept").orderBy("sv_id").collect()
+    fetched = svm_vectors.select("sv_id", "sv", "dual_coef", "gamma", "intercept").limit(limit + 1).collect()
+    if len(fetched) > limit:
+        raise ValueError(f"support-vector table has more than the side-data limit of {limit} rows")
+    rows = sorted(fetched, key=lambda r: r["sv_id"])
     if not rows:
         raise ValueError("support-vector table is empty")
     gammas = {r["gamma"] for r in rows}

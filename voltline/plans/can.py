@@ -95,15 +95,22 @@ class CanDiagnosis:
             read_table(self.spark, self.data_dir, "fault_model"), read_table(self.spark, self.data_dir, "scaler_params")
         )
 
+    def stage(self, df: DataFrame, purpose: str) -> DataFrame:
+        """Write an intermediate table once; the branches that reuse it read it back."""
+        return materialize(self.spark, df, purpose)
+
     # -- headers and rows ------------------------------------------------
+    @cached_property
+    def headers(self) -> DataFrame:
+        return self.stage(can.headers(self.lines), "can-headers")
+
     @cached_property
     def required(self) -> DataFrame:
-        return can.require_columns(self.lines)
+        return can.require_columns(self.lines, self.headers)
 
     @cached_property
     def csv_rows(self) -> DataFrame:
-        body = can.read_csv_rows(self.lines)
-        return body.join(self.lines.select("log_id", F.col("line_no").alias("seq"), "line"), ["log_id", "seq"])
+        return can.read_csv_rows(self.lines, self.headers)
 
     @cached_property
     def head(self) -> DataFrame:
@@ -111,7 +118,7 @@ class CanDiagnosis:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return can.parse_frames(self.head)
+        return self.stage(can.parse_frames(self.head), "can-frames")
 
     @cached_property
     def frames(self) -> DataFrame:
@@ -150,7 +157,7 @@ class CanDiagnosis:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return timeseries.merge_by_millisecond(can.signal_rows(self.kept_frames))
+        return self.stage(timeseries.merge_by_millisecond(can.signal_rows(self.kept_frames)), "can-merged")
 
     @cached_property
     def flags(self) -> DataFrame:
