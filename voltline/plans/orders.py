@@ -46,6 +46,122 @@ SELECT event_id, seq,
 FROM work_msgs
 """
 
+# Reference SQL (DuckDB) for the work-log queries: the common parse, then one statement per query.
+_WORK_LOG_CTES = r"""
+WITH texts AS (
+  SELECT event_id, seq,
+    CASE WHEN data IS NULL THEN 'World'
+         WHEN regexp_full_match(data, '([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?')
+         THEN TRY(decode(from_base64(data))) END AS text
+  FROM work_msgs
+), pieces AS (
+  SELECT event_id, seq, text,
+    list_transform(string_split(CASE WHEN length(text) >= 2 THEN substr(text, 2, length(text) - 2) ELSE '' END, ', '),
+                   lambda p: {'k': string_split(p, ': ')[1], 'v': string_split(p, ': ')[2]}) AS e
+  FROM texts
+), fields AS (
+  SELECT event_id, seq, text,
+    len(list_filter(e, lambda x: x.v IS NULL)) = 0 AS whole,
+    list_filter(e, lambda x: x.k = 'order')[-1].v AS f_order,
+    list_filter(e, lambda x: x.k = 'start')[-1].v AS f_start,
+    list_filter(e, lambda x: x.k = 'end')[-1].v AS f_end,
+    list_filter(e, lambda x: x.k = 'quantity')[-1].v AS f_quantity,
+    list_filter(e, lambda x: x.k = 'suit')[-1].v AS f_suit,
+    list_filter(e, lambda x: x.k = 'employee')[-1].v AS employee,
+    list_filter(e, lambda x: x.k = 'task')[-1].v AS task
+  FROM pieces
+), typed AS (
+  SELECT event_id, seq, text, whole, employee, task,
+    CASE WHEN regexp_full_match(f_order, '[+-]?[0-9]+') THEN TRY_CAST(f_order AS BIGINT) END AS riga,
+    CASE WHEN regexp_full_match(f_quantity, '[+-]?[0-9]+') THEN TRY_CAST(f_quantity AS BIGINT) END AS quantity,
+    CASE WHEN regexp_full_match(f_suit, '[+-]?[0-9]+') THEN TRY_CAST(f_suit AS BIGINT) END AS suit,
+    CASE WHEN regexp_full_match(f_start, '[+-]?[0-9]+(\.[0-9]+)?')
+         THEN make_timestamp(TRY_CAST(TRY_CAST(f_start AS DECIMAL(38, 6)) * 1000000 AS BIGINT)) END AS start_ts,
+    CASE WHEN regexp_full_match(f_end, '[+-]?[0-9]+(\.[0-9]+)?')
+         THEN make_timestamp(TRY_CAST(TRY_CAST(f_end AS DECIMAL(38, 6)) * 1000000 AS BIGINT)) END AS end_ts
+  FROM fields
+), parsed AS (
+  SELECT *,
+    CASE WHEN text IS NULL THEN 'undecodable'
+         WHEN NOT coalesce(whole AND riga IS NOT NULL AND quantity IS NOT NULL AND start_ts IS NOT NULL
+                           AND end_ts IS NOT NULL AND employee IS NOT NULL AND task IS NOT NULL, false) THEN 'malformed'
+         WHEN quantity = 0 THEN 'zero_quantity'
+         ELSE 'ok' END AS status
+  FROM typed
+), accepted AS (
+  SELECT event_id, seq, riga, start_ts, end_ts, quantity, suit, employee, task
+  FROM parsed WHERE status = 'ok'
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY seq) = 1
+), stored AS (
+  SELECT riga, min(id) AS order_id FROM app_orders GROUP BY riga
+), creators AS (
+  SELECT a.riga, min(a.seq) AS first_seq, arg_min(a.suit, a.seq) AS suit_id,
+         arg_min(a.start_ts, a.seq) AS c_start
+  FROM accepted a ANTI JOIN app_orders o ON o.riga = a.riga
+  WHERE a.suit IS NOT NULL GROUP BY a.riga
+), new_ids AS (
+  SELECT riga, first_seq, suit_id, c_start,
+         CAST((SELECT coalesce(max(id), 0) FROM app_orders) + row_number() OVER (ORDER BY first_seq) AS BIGINT) AS id
+  FROM creators
+), applied AS (
+  SELECT a.*, s.order_id FROM accepted a JOIN stored s USING (riga)
+  UNION ALL
+  SELECT a.*, n.id AS order_id FROM accepted a JOIN new_ids n USING (riga) WHERE a.seq >= n.first_seq
+), folded AS (
+  SELECT order_id, arg_min(start_ts, seq) AS m_start, arg_max(end_ts, seq) AS m_end,
+         CAST(sum(quantity) AS BIGINT) AS m_qty
+  FROM applied GROUP BY order_id
+)
+"""
+
+PARSE_WORK_LOGS_SQL = _WORK_LOG_CTES + "SELECT event_id, seq, riga, start_ts, end_ts, quantity, suit, employee, task FROM accepted"
+
+LOOKUP_ORDERS_SQL = _WORK_LOG_CTES + "SELECT a.event_id, a.seq, a.riga, s.order_id FROM accepted a LEFT JOIN stored s USING (riga)"
+
+FIND_NEW_ORDERS_SQL = _WORK_LOG_CTES + (
+    "SELECT a.riga, count(*) AS n_messages, min(a.seq) AS first_seq "
+    "FROM accepted a ANTI JOIN app_orders o ON o.riga = a.riga GROUP BY a.riga"
+)
+
+ASSIGN_ORDER_IDS_SQL = _WORK_LOG_CTES + "SELECT riga, first_seq, suit_id, id FROM new_ids"
+
+UPSERT_ORDERS_SQL = _WORK_LOG_CTES + """
+SELECT o.id, o.riga, o.status, o.priority,
+       coalesce(o.actual_start, f.m_start) AS actual_start,
+       coalesce(f.m_end, o.actual_end) AS actual_end,
+       CASE WHEN f.order_id IS NULL THEN o.progress ELSE coalesce(o.progress, 0) + f.m_qty END AS progress,
+       o.suit_id
+FROM app_orders o LEFT JOIN folded f ON f.order_id = o.id
+UNION ALL
+SELECT n.id, n.riga, 2, 2, n.c_start, f.m_end, f.m_qty, n.suit_id
+FROM new_ids n JOIN folded f ON f.order_id = n.id
+"""
+
+APPEND_ORDER_EVENTS_SQL = _WORK_LOG_CTES + (
+    "SELECT event_id, seq, start_ts, end_ts, employee AS employee_id, task AS task_id, quantity, order_id FROM applied"
+)
+
+WORK_MSG_REJECTS_SQL = _WORK_LOG_CTES + """
+SELECT event_id, seq, reason FROM (
+  SELECT p.event_id, p.seq,
+         CASE WHEN p.status <> 'ok' THEN p.status
+              WHEN p.seq > f.first_ok THEN 'redelivery'
+              WHEN ap.seq IS NULL THEN 'missing_suit' END AS reason
+  FROM parsed p
+  LEFT JOIN (SELECT event_id, min(seq) AS first_ok FROM parsed WHERE status = 'ok' GROUP BY event_id) f USING (event_id)
+  LEFT JOIN applied ap ON ap.seq = p.seq
+) WHERE reason IS NOT NULL
+"""
+
+SCAN_ORDER_TABLE_SQL = _WORK_LOG_CTES + (
+    "SELECT id, riga, actual_start, progress FROM app_orders WHERE riga IN (SELECT riga FROM accepted)"
+)
+
+WRAP_ENVELOPES_SQL = _WORK_LOG_CTES + (
+    "SELECT seq, '{\"binary_data\": \"' || replace(replace(to_base64(encode(text)), '+', '-'), '/', '_') || '\"}' AS body "
+    "FROM texts WHERE text IS NOT NULL"
+)
+
 
 class OrderTracking:
     """Intermediate tables of one order-tracking run over a batch of messages."""
