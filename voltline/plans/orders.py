@@ -12,7 +12,7 @@ from voltline.operators import orders as op
 from voltline.plans.common import materialize
 from voltline.session import shared_dir, use_utc
 from voltline.sources.files import read_csv_table, write_csv_table
-from voltline.sources.tables import read_table
+from voltline.sources.tables import read_spread, read_table
 
 ORDER_SCHEMA = T.StructType(
     [
@@ -174,7 +174,7 @@ class OrderTracking:
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str) -> "OrderTracking":
-        return cls(spark, read_table(spark, data_dir, "work_msgs"), read_table(spark, data_dir, "app_orders"))
+        return cls(spark, read_spread(spark, data_dir, "work_msgs"), read_table(spark, data_dir, "app_orders"))
 
     def _materialize(self, df: DataFrame, purpose: str = "order-rank") -> DataFrame:
         return materialize(self.spark, df, purpose)
@@ -185,7 +185,8 @@ class OrderTracking:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return op.parse_work_logs(self.texts)
+        """Every delivery with its parse status; written once, since every later step reads it."""
+        return self._materialize(op.parse_work_logs(self.texts), "work-logs-parsed")
 
     @cached_property
     def accepted(self) -> DataFrame:

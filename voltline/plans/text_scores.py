@@ -11,7 +11,7 @@ from voltline.functions.text import UNICODE_WORD
 from voltline.operators import text
 from voltline.plans.common import materialize
 from voltline.session import run_dir, use_utc
-from voltline.sources.tables import read_table
+from voltline.sources.tables import read_spread
 from voltline.sources.text import write_text_shards
 
 _log = logging.getLogger(__name__)
@@ -88,11 +88,11 @@ FROM p"""
 
 def _corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, data_dir, "corpus_lines")
+    return read_spread(spark, data_dir, "corpus_lines")
 
 
 def _games(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.parse_game_events(read_table(spark, data_dir, "game_lines"))
+    return text.parse_game_events(read_spread(spark, data_dir, "game_lines"))
 
 
 def tokenize_ascii(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +142,7 @@ def user_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Parsing runs once: the parsed events feed the totals and the error count
     through one written table.
     """
-    games = read_table(spark, data_dir, "game_lines")
+    games = read_spread(spark, data_dir, "game_lines")
     lines = games.select(F.col("line"))
     parsed = materialize(spark, text.parse_game_events(lines).select("user", "score", "parsed"), "game-events")
     totals = materialize(spark, text.sum_score_by(parsed.where("parsed"), "user"), "user-totals")
