@@ -62,6 +62,17 @@ def _format_reply(pct: pd.Series) -> pd.Series:
     return pct.map(lambda p: None if pd.isna(p) else "\n\nProbability of faulty ISO Board: %.2f %%\n\n" % p)
 
 
+def _refusal() -> F.Column:
+    """Why a log is refused: the required header fields it lacks."""
+    missing = F.concat_ws(
+        ", ",
+        F.when(~F.col("has_id"), F.lit("ID")),
+        F.when(~F.col("has_data"), F.lit("data")),
+        F.when(~F.col("has_recvtime"), F.lit("Recvtime")),
+    )
+    return F.concat(F.lit("log refused: header lacks "), missing)
+
+
 class CanDiagnosis:
     """All intermediate tables of one diagnosis run, built lazily."""
 
@@ -192,15 +203,9 @@ class CanDiagnosis:
     def diagnosis(self) -> DataFrame:
         req = self.required.select("log_id", "accepted", "has_id", "has_data", "has_recvtime")
         out = req.join(self.serials, "log_id", "left").join(self.labels, "log_id", "left")
-        missing = F.concat_ws(
-            ", ",
-            F.when(~F.col("has_id"), F.lit("ID")),
-            F.when(~F.col("has_data"), F.lit("data")),
-            F.when(~F.col("has_recvtime"), F.lit("Recvtime")),
-        )
         reason = (
             F.when(F.col("probability_pct").isNotNull(), F.lit(None).cast("string"))
-            .when(~F.col("accepted"), F.concat(F.lit("log refused: header lacks "), missing))
+            .when(~F.col("accepted"), _refusal())
             .otherwise(F.lit("no scored seconds: the log has no decodable signals spanning a whole second"))
         )
         return out.select(
@@ -264,7 +269,10 @@ def parse_can_frames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def can_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted lines that are not frames, and frames the catalogue decode refuses."""
-    job = CanDiagnosis(spark, data_dir)
+    return _line_rejects(CanDiagnosis(spark, data_dir))
+
+
+def _line_rejects(job: CanDiagnosis) -> DataFrame:
     lines = job.parsed.where(F.col("reason").isNotNull()).select(
         "log_id", "seq", F.lit("line").alias("stage"), "line", "reason"
     )
@@ -274,6 +282,21 @@ def can_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.unionByName(frames)
 
 
+def can_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stage (log, line, frame) and reason: refused rows and the logs they come from.
+
+    Refused logs count once each; rejected lines and frames count per row.
+    The counts combine map-side before the shuffle, so a log with many bad
+    lines adds one partial count per task rather than its rows.
+    """
+    job = CanDiagnosis(spark, data_dir)
+    logs = job.required.where(~F.col("accepted")).select("log_id", F.lit("log").alias("stage"), _refusal().alias("reason"))
+    rows = _line_rejects(job).select("log_id", "stage", "reason")
+    return logs.unionByName(rows).groupBy("stage", "reason").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("log_id").alias("n_logs")
+    )
+
+
 def decode_can_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept frames decoded into named signal values and choice labels."""
     return CanDiagnosis(spark, data_dir).signals.select("log_id", "seq", "ts", "frame_id", "signal", "value", "label")
