@@ -55,3 +55,15 @@ def test_text_lines_round_trip(spark):
     assert back == sorted(values)
     mixed = sorted(r["line"] for r in read_text_lines(spark, os.path.join(folder, "crlf.txt")).collect())
     assert mixed == ["x", "y", "z"]
+
+
+def test_spread_scan_spreads_only_small_scans(spark):
+    from voltline.sources.tables import spread_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(0, 100, numPartitions=1)
+    spread = spread_scan(small)
+    assert spread.rdd.getNumPartitions() == max(cores, 1)
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
+    large = spark.range(0, 1000, numPartitions=cores * 4)
+    assert spread_scan(large) is large
