@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import archives, decontaminate, mixing, quality, secrets, simhash, token_files, toxicity, urls
+from voltline.llm import archives, decontaminate, mixing, paragraphs, quality, secrets, simhash, token_files, toxicity, urls
 from voltline.session import run_dir
 from voltline.sources.tables import read_table
 
@@ -65,6 +65,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(joined("patterns"), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
 
+def repeated_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every paragraph that several documents share, and which copy stays."""
+    return paragraphs.repeated(read_table(spark, data_dir, "documents"))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the ids, by CRC-32, is never learned from."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
