@@ -11,6 +11,7 @@ from voltline.session import run_dir
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = " \t\n\x0b\f\r"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 
 
@@ -18,11 +19,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     The written table cuts the lineage: later steps never repeat the work
-    above it, also when an executor is lost.
+    above it, also when an executor is lost.  The shuffle files behind it are
+    then of no more use and are cleaned up with the write.
     """
-    path = f"{run_dir(df.sparkSession, purpose)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = f"{run_dir(spark, purpose)}/rows", spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
