@@ -30,7 +30,9 @@ def test_json_objects_with_declared_schema_and_rejects(spark):
          "suit_id": None},
     ]
     with open(os.path.join(folder, "a.json"), "w") as fh:
-        json.dump(objs, fh, indent=2)
+        fh.write("\n".join(json.dumps(o, indent=2) for o in objs))
+    with open(os.path.join(folder, "list.json"), "w") as fh:
+        json.dump(objs, fh)  # a list of objects is not a file of objects
     with open(os.path.join(folder, "b.json"), "w") as fh:
         json.dump({"id": 3, "riga": 12, "status": 1, "priority": 1, "actual_start": None, "actual_end": None,
                    "progress": 0, "suit_id": 1}, fh, indent=2)
@@ -40,8 +42,7 @@ def test_json_objects_with_declared_schema_and_rejects(spark):
     got = {r["id"]: r for r in rows.collect()}
     assert sorted(got) == [1, 2, 3]
     assert got[1]["actual_start"].microsecond == 123456 and got[2]["progress"] == 5
-    bad = [r["path"] for r in rejects.collect()]
-    assert len(bad) == 1 and bad[0].endswith("c.json")
+    assert sorted(os.path.basename(r["path"]) for r in rejects.collect()) == ["c.json", "list.json"]
 
 
 def test_text_lines_round_trip(spark):
@@ -55,15 +56,3 @@ def test_text_lines_round_trip(spark):
     assert back == sorted(values)
     mixed = sorted(r["line"] for r in read_text_lines(spark, os.path.join(folder, "crlf.txt")).collect())
     assert mixed == ["x", "y", "z"]
-
-
-def test_spread_scan_spreads_only_small_scans(spark):
-    from voltline.sources.tables import spread_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(0, 100, numPartitions=1)
-    spread = spread_scan(small)
-    assert spread.rdd.getNumPartitions() == max(cores, 1)
-    assert sorted(r.id for r in spread.collect()) == list(range(100))
-    large = spark.range(0, 1000, numPartitions=cores * 4)
-    assert spread_scan(large) is large

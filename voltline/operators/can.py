@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltline.functions.text import strip
 from voltline.operators.evaluate import compute_once
 
 #: Largest signal catalogue accepted as side data.
@@ -30,6 +31,8 @@ HEAD_LINES = 10_000
 REQUIRED_COLUMNS = ("ID", "data", "Recvtime")
 
 _ID_HEX = r"^0[xX][0-9a-fA-F]+$"
+#: Hexadecimal ids of up to 64 bits; converting a longer one would stop the job.
+_ID_64_BIT = r"^0[xX]0*[0-9a-fA-F]{1,16}$"
 _ID_DEC = r"^(0|[1-9][0-9]*)$"
 _HEX_PAYLOAD = r"^([0-9a-fA-F]{2}){1,8}$"
 _RECV_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})(\.([0-9]{1,9}))?$"
@@ -129,7 +132,7 @@ def parse_log_time(text: Column) -> Column:
     Accepts ``YYYY-MM-DD`` then a space or ``T`` then ``HH:MM:SS`` with an
     optional fraction of 1 to 9 digits, cut to microseconds.
     """
-    t = F.trim(text)
+    t = strip(text)
     date = F.regexp_extract(t, _RECV_TIME, 1)
     clock = F.regexp_extract(t, _RECV_TIME, 2)
     frac = F.rpad(F.substring(F.regexp_extract(t, _RECV_TIME, 4), 1, 6), 6, "0")
@@ -144,11 +147,11 @@ def parse_frames(rows: DataFrame) -> DataFrame:
     big-endian number, kept as the bigint with the same bits), ``ts`` and
     ``reason`` (null for frames).
     """
-    id_t = F.trim(F.col("id"))
-    data_t = F.trim(F.col("data"))
+    id_t = strip(F.col("id"))
+    data_t = strip(F.col("data"))
     hexdigits = F.substring(data_t, 3, 1 << 20)
     frame_id = (
-        F.when(id_t.rlike(_ID_HEX), F.conv(F.substring(id_t, 3, 1 << 20), 16, 10).try_cast("bigint"))
+        F.when(id_t.rlike(_ID_64_BIT), F.conv(F.substring(id_t, 3, 1 << 20), 16, 10).try_cast("bigint"))
         .when(id_t.rlike(_ID_DEC), id_t.try_cast("bigint"))
     )
     staged = rows.withColumns({"_fid": frame_id, "_hex": hexdigits})

@@ -18,9 +18,9 @@ from voltline.operators.evaluate import compute_once
 DEFAULT_TEXT = "World"
 NEW_STATUS, NEW_PRIORITY = 2, 2
 
-_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 ORDER_COLUMNS = ["id", "riga", "status", "priority", "actual_start", "actual_end", "progress", "suit_id"]
 
@@ -49,8 +49,8 @@ def _last_value(entries: Column, key: str) -> Column:
 
 
 def _micros(decimal_text: Column) -> Column:
-    # exact decimal rounded half-up to the microsecond
-    return (decimal_text.try_cast("decimal(38,6)") * F.lit(1_000_000)).try_cast("bigint")
+    # exact decimal rounded half-up to the microsecond; null beyond the range of times
+    return F.try_multiply(decimal_text.try_cast("decimal(38,6)"), F.lit(1_000_000)).try_cast("bigint")
 
 
 def parse_work_logs(texts: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from functools import cached_property
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.functions.names import clean_name
@@ -224,7 +224,7 @@ class CanDiagnosis:
         rows = self.lines.join(scored, "log_id").select("verdict", "archive_name", "log_id", "line_no", "line")
         (
             rows.repartitionByRange("log_id", "line_no")
-            .sortWithinPartitions("log_id", "line_no")
+            .sortWithinPartitions("verdict", "log_id", "line_no")
             .write.mode("overwrite")
             .partitionBy("verdict")
             .parquet(path)
@@ -350,15 +350,17 @@ def resample_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     return CanDiagnosis(spark, data_dir).resampled
 
 
+def _signal(name: str) -> Column:
+    return F.try_element_at(F.filter("decoded", lambda d: d.getField("signal") == name), F.lit(1))
+
+
 def pivot_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded frames as a wide table, one column per kept signal (label for categorical ones)."""
     job = CanDiagnosis(spark, data_dir)
     kept = [r for r in job.catalogue_rows if r["kept"] and r["frame_id"] != can.IDENT_FRAME]
     cols = []
     for r in kept:
-        hit = F.filter("decoded", lambda d, name=r["signal"]: d.getField("signal") == name)
-        field = "label" if r["categorical"] else "value"
-        cols.append(F.try_element_at(hit, F.lit(1)).getField(field).alias(r["signal"]))
+        cols.append(_signal(r["signal"]).getField("label" if r["categorical"] else "value").alias(r["signal"]))
     return job.decoded.select("log_id", "seq", "ts", *cols)
 
 

@@ -9,7 +9,6 @@ without that setting gets a private scratch folder.
 
 from __future__ import annotations
 
-import os
 import sys
 import tempfile
 import uuid
@@ -76,8 +75,8 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
     base = shared_dir(spark)
     path = f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file://"):
-        os.makedirs(path.replace("file://", ""), exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     return path
 
 

@@ -16,22 +16,3 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer splits than there are cores.
-
-    A file holding one row group is one split, so costly per-row parsing
-    would run in a single task.  Such small inputs are redistributed round
-    robin; a large table already splits into many more partitions than
-    cores and is returned unchanged, without a shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` for per-row parsing, spread over every core (see ``spread_scan``)."""
-    return spread_scan(read_table(spark, folder, name))
