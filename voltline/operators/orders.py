@@ -248,3 +248,26 @@ def reject_reasons(parsed: DataFrame, applied: DataFrame, earlier: DataFrame | N
         .when(F.col("_applied").isNull(), F.lit("missing_suit"))
     )
     return out.select("event_id", "seq", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def work_hours(events: DataFrame) -> DataFrame:
+    """Hours covered, events started and their quantity per ``employee_id`` and UTC day.
+
+    Events are cut at midnight first, so overlaps are resolved within one
+    employee's day.  Very long events are cut in two steps, which keeps every
+    row small.
+    """
+    day, block = 86_400_000_000, 1000
+    at = lambda c: F.floor(F.col(c) / F.lit(day))
+    rows = events.select("employee_id", "quantity", F.unix_micros("start_ts").alias("a"), F.unix_micros("end_ts").alias("b"))
+    started = rows.select("employee_id", at("a").alias("day"), F.lit(0).cast("long").alias("micros"), F.lit(1).alias("n"), "quantity")
+    spans = rows.where("b > a").select("employee_id", "a", "b", at("a").alias("first"), F.floor((F.col("b") - 1) / F.lit(day)).alias("last"))
+    spans = spans.select("*", F.explode(F.sequence("first", "last", F.lit(block).cast("long"))).alias("from"))
+    spans = spans.select("*", F.explode(F.sequence("from", F.least("last", F.col("from") + block - 1), F.lit(1).cast("long"))).alias("day"))
+    spans = spans.select("employee_id", "day", F.greatest("a", F.col("day") * day).alias("a"), F.least("b", (F.col("day") + 1) * day).alias("b"))
+    earlier = Window.partitionBy("employee_id", "day").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest(F.lit(0), F.col("b") - F.greatest("a", F.coalesce(F.max("b").over(earlier), F.col("a"))))
+    covered = spans.select("employee_id", "day", new.alias("micros"), F.lit(0).alias("n"), F.lit(0).cast("long").alias("quantity"))
+    return started.union(covered).groupBy("employee_id", F.date_add(F.lit("1970-01-01").cast("date"), F.col("day").cast("int")).alias("work_date")).agg(
+        (F.sum("micros") / 3_600_000_000).alias("worked_hours"), F.sum("n").alias("n_events"), F.sum("quantity").alias("quantity")
+    )

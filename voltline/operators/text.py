@@ -7,7 +7,9 @@ all rows costs one partial row per task, not one shuffled row per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltline.operators.evaluate import compute_once
@@ -36,7 +38,7 @@ _GAME_PATTERN = csv_prefix_pattern(4)
 def parse_game_events(lines: DataFrame, line: str = "line") -> DataFrame:
     """Parse ``user,team,score,epoch_ms,...`` CSV lines.
 
-    Adds ``user``, ``team``, ``score`` (bigint), ``timestamp`` (epoch seconds,
+    Adds ``user``, ``team``, ``score`` (bigint), ``epoch_ms``, ``timestamp`` (epoch seconds,
     double) and ``parsed`` (false for lines that are not valid events, whose
     other fields are then null).  Fields after the fourth are ignored.
     """
@@ -54,6 +56,7 @@ def parse_game_events(lines: DataFrame, line: str = "line") -> DataFrame:
             "user": F.when(ok, csv_field_value(raw[0])),
             "team": F.when(ok, csv_field_value(raw[1])),
             "score": F.when(ok, F.col("_score")),
+            "epoch_ms": F.when(ok, F.col("_ms")),
             "timestamp": F.when(ok, F.col("_ms").cast("double") / F.lit(1000.0)),
         },
         drop=("_matched", "_f3", "_f4", "_score", "_ms"),
@@ -65,6 +68,26 @@ def sum_score_by(events: DataFrame, field: str) -> DataFrame:
     return events.groupBy(field).agg(F.sum("score").alias("total_score"))
 
 
+def rank_teams(events: DataFrame, limit: Decimal = Decimal("2.5")) -> DataFrame:
+    """Teams of each UTC day by score, without users whose day score is suspiciously high.
+
+    A user is suspicious on a day when the day score exceeds ``limit`` times
+    the mean day score of that day's users, compared exactly.  Scores are
+    summed per user and team before anything is joined, so a busy user or team
+    is a few rows.
+    """
+    day = F.expr("epoch_ms div 86400000 - if(epoch_ms % 86400000 < 0, 1, 0)")
+    sums = events.groupBy(day.alias("day"), "user", "team").agg(F.sum("score").alias("score"))
+    users = sums.groupBy("day", "user").agg(F.sum("score").alias("total"))
+    days = users.groupBy("day").agg(F.sum("total").alias("all"), F.count("*").alias("n"))
+    exact = lambda c: F.col(c).cast("decimal(19,0)")
+    high = exact("total") * F.col("n").cast("decimal(12,0)") > F.lit(limit) * exact("all")
+    judged = users.join(days, "day").select("day", "user", high.alias("high"))
+    part = lambda wanted: F.coalesce(F.sum(F.when(F.col("high") == wanted, F.col("score"))), F.lit(0))
+    teams = sums.join(judged, ["day", "user"]).groupBy("day", "team").agg(part(False).alias("team_score"), part(True).alias("removed_score"))
+    return teams.withColumn("rank", F.rank().over(Window.partitionBy("day").orderBy(F.desc("team_score"))))
+
+
 def count_parse_errors(parsed: DataFrame) -> DataFrame:
     """Single row: ``lines``, ``parsed`` and ``parse_errors``."""
     return parsed.agg(

@@ -281,3 +281,8 @@ def export_orders_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     target = f"{shared_dir(spark)}/exports/app_orders_csv"
     write_csv_table(read_table(spark, data_dir, "app_orders").select(*op.ORDER_COLUMNS), target)
     return read_csv_table(spark, target, ORDER_SCHEMA)
+
+
+def work_hours_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worked hours, work events and quantity of every employee and day."""
+    return op.work_hours(append_order_events(spark, data_dir))

@@ -152,6 +152,14 @@ def user_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals
 
 
+def team_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each day's teams by score, leaving out users with a suspiciously high day score."""
+    parsed = materialize(spark, _games(spark, data_dir).select("user", "team", "score", "epoch_ms", "parsed"), "game-events")
+    errors = text.count_parse_errors(parsed).first()
+    _log.info("game lines: %d, parse errors: %d", errors["lines"], errors["parse_errors"])
+    return text.rank_teams(parsed.where("parsed"))
+
+
 def assign_spread_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus lines with a repeatable pseudo-random event time where they had none."""
     lines = _corpus(spark, data_dir)
