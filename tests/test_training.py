@@ -95,3 +95,12 @@ def test_fault_model_saves_and_reloads(spark, data_root):
     base = float(np.mean(np.where(y == 1, -math.log(share), -math.log(1 - share))))
     got = tr.log_loss(test_scores, "iso_fault")
     assert got <= 0.9 * base
+
+
+def test_models_beat_the_constant_baseline_on_few_rows(spark, mid_dir):
+    data = tr.split_by_key(plans._sessions(spark, mid_dir), "row_id").where("split = 'train'")
+    share, mean = data.agg(F.avg("iso_fault"), F.avg("energy_kwh")).first()
+    faults = plans.fault_training_job(spark, mid_dir)
+    assert tr.log_loss(faults, "iso_fault") <= 0.9 * tr.log_loss(faults.withColumn("probability", F.lit(share)), "iso_fault")
+    energy = plans.energy_training_job(spark, mid_dir)
+    assert tr.rmse(energy, "energy_kwh") <= 0.8 * tr.rmse(energy.withColumn("prediction", F.lit(mean)), "energy_kwh")

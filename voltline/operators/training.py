@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -24,6 +24,8 @@ from pyspark.sql import types as T
 SPLITS = (("train", 0.8), ("validation", 0.1), ("test", 0.1))
 _BUCKETS = 1_000_000
 EPS = 1e-15
+#: Indicator columns that category values are hashed into.
+CATEGORY_SLOTS = 64
 
 
 def split_by_key(df: DataFrame, key: str, fractions=SPLITS, seed: int = 17) -> DataFrame:
@@ -64,23 +66,24 @@ def with_time_features(df: DataFrame, times: Sequence[str]) -> tuple[DataFrame,
 
 
 def column_transforms(numeric: Sequence[str], categorical: Sequence[str]) -> list:
-    """Pipeline stages: impute and scale numbers, index and one-hot encode categories."""
+    """Pipeline stages: impute and scale numbers, hash categories into ``CATEGORY_SLOTS`` indicator columns.
+
+    Hashing needs no list of the values, of which a column like a serial
+    number has as many as the table has devices.
+    """
     stages = []
     num_in = list(numeric)
     imputed = [f"{c}__imp" for c in num_in]
     if num_in:
         stages.append(Imputer(inputCols=num_in, outputCols=imputed, strategy="median"))
-    idx = [f"{c}__idx" for c in categorical]
-    ohe = [f"{c}__ohe" for c in categorical]
     if categorical:
         casted = [f"{c}__str" for c in categorical]
         stages.append(_cast_to_string(categorical, casted))
-        stages.append(StringIndexer(inputCols=casted, outputCols=idx, handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCols=idx, outputCols=ohe, handleInvalid="keep"))
+        stages.append(FeatureHasher(inputCols=casted, outputCol="__categories", numFeatures=CATEGORY_SLOTS))
     if imputed:
         stages.append(VectorAssembler(inputCols=imputed, outputCol="__num", handleInvalid="keep"))
         stages.append(StandardScaler(inputCol="__num", outputCol="__num_scaled", withMean=True, withStd=True))
-    parts = (["__num_scaled"] if imputed else []) + ohe
+    parts = (["__num_scaled"] if imputed else []) + (["__categories"] if categorical else [])
     stages.append(VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep"))
     return stages
 
@@ -105,21 +108,17 @@ def fit_transforms(train: DataFrame, stages: list) -> PipelineModel:
 
 
 def _classifiers(label: str) -> list:
-    return [
-        LogisticRegression(featuresCol="features", labelCol=label, regParam=0.0, maxIter=100),
-        LogisticRegression(featuresCol="features", labelCol=label, regParam=0.01, elasticNetParam=0.0, maxIter=100),
-        GBTClassifier(featuresCol="features", labelCol=label, maxIter=200, maxDepth=4, stepSize=0.1,
-                      validationIndicatorCol="__is_val", validationTol=0.001, seed=7),
-    ]
+    linear = [LogisticRegression(featuresCol="features", labelCol=label, regParam=r, elasticNetParam=e, maxIter=100)
+              for r, e in ((0.0, 0.0), (0.01, 0.0), (0.1, 0.0), (0.01, 1.0), (0.03, 1.0))]
+    return linear + [GBTClassifier(featuresCol="features", labelCol=label, maxIter=200, maxDepth=d, stepSize=0.1, subsamplingRate=0.7,
+                                   minInstancesPerNode=10, validationIndicatorCol="__is_val", validationTol=0.001, seed=7) for d in (2, 4)]
 
 
 def _regressors(label: str) -> list:
-    return [
-        LinearRegression(featuresCol="features", labelCol=label, regParam=0.0),
-        LinearRegression(featuresCol="features", labelCol=label, regParam=0.01),
-        GBTRegressor(featuresCol="features", labelCol=label, maxIter=200, maxDepth=5, stepSize=0.1,
-                     validationIndicatorCol="__is_val", validationTol=0.001, seed=7),
-    ]
+    linear = [LinearRegression(featuresCol="features", labelCol=label, regParam=r, elasticNetParam=e)
+              for r, e in ((0.0, 0.0), (0.01, 0.0), (1.0, 1.0))]
+    return linear + [GBTRegressor(featuresCol="features", labelCol=label, maxIter=200, maxDepth=d, stepSize=0.1, subsamplingRate=0.7,
+                                  minInstancesPerNode=5, validationIndicatorCol="__is_val", validationTol=0.001, seed=7) for d in (3, 5)]
 
 
 def class_probability(scored: DataFrame) -> DataFrame:
