@@ -26,6 +26,8 @@ MAX_CATALOGUE_ROWS = 100_000
 #: Frame carrying the charger identification, and its serial-number signal.
 IDENT_FRAME = 807
 SERIAL_SIGNAL = "OverallChargerSerial"
+#: Frame carrying the charger's output voltage, current and state.
+OUTPUT_FRAME = 256
 #: Data lines of each log that count (in file order).
 HEAD_LINES = 10_000
 REQUIRED_COLUMNS = ("ID", "data", "Recvtime")

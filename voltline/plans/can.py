@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.functions.names import clean_name
-from voltline.operators import can, features, timeseries
+from voltline.operators import can, features, history, timeseries
 from voltline.plans.common import materialize
 from voltline.session import ship_by_value, run_dir, use_utc
 from voltline.sources.tables import read_table
@@ -76,7 +76,7 @@ def _refusal() -> F.Column:
 class CanDiagnosis:
     """All intermediate tables of one diagnosis run, built lazily."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, run_time: datetime | None = None, head_lines: int = can.HEAD_LINES):
+    def __init__(self, spark: SparkSession, data_dir: str, run_time: datetime | None = None, head_lines: int | None = can.HEAD_LINES):
         use_utc(spark)
         for k, v in _SESSION_CONF.items():
             if int(spark.conf.get(k, "0") or 0) < int(v):
@@ -125,7 +125,7 @@ class CanDiagnosis:
 
     @cached_property
     def head(self) -> DataFrame:
-        return can.head_per_log(self.csv_rows, self.head_lines)
+        return self.csv_rows if self.head_lines is None else can.head_per_log(self.csv_rows, self.head_lines)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -417,4 +417,30 @@ def can_diagnosis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis
 
 
+def can_history_job(spark: SparkSession, data_dir: str, step_seconds: float = 1) -> DataFrame:
+    """All signals of every whole log at a fixed time step, with a flag per state; unusable lines are written apart."""
+    job = CanDiagnosis(spark, data_dir, head_lines=None)
+    materialize(spark, _line_rejects(job), "can-history-rejects")
+    signals = [r for r in job.catalogue_rows if r["kept"] and r["frame_id"] != can.IDENT_FRAME]
+    merged = job.stage(timeseries.merge_by_millisecond(job.signals), "can-history-readings")
+    rows = history.readings_and_grid(merged, [r["signal"] for r in signals], round(step_seconds * 1000))
+    return history.signal_history(job.stage(rows, "can-history-grid"), signals)
+
+
+def charging_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charging sessions of every whole log: duration, energy and fault stops; unusable lines are written apart."""
+    job = CanDiagnosis(spark, data_dir, head_lines=None)
+    materialize(spark, _line_rejects(job), "charging-session-rejects")
+    frames = job.decoded.where(F.col("frame_id") == can.OUTPUT_FRAME).select(
+        "log_id", "seq", "ts",
+        _signal("DcVoltage")["value"].alias("voltage"),
+        _signal("DcCurrent")["value"].alias("current"),
+        _signal("OutputState")["label"].alias("state"),
+    )
+    sessions = history.charging_sessions(job.stage(frames, "charging-frames"))
+    return sessions.join(job.serials, "log_id", "left").select(
+        "log_id", "session_no", "serial", "start_ts", "end_ts", "n_frames", "energy_kwh", "fault_stops"
+    )
+
+
 ship_by_value(__name__)
