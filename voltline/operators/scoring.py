@@ -21,6 +21,7 @@ from voltline.session import ship_by_value
 
 #: Largest support-vector table loaded as side data.
 MAX_SUPPORT_VECTORS = 200_000
+#: Rows, and support vectors, that are compared at once.
 _ROWS_PER_BLOCK = 512
 
 
@@ -50,12 +51,14 @@ def load_svm(svm_vectors: DataFrame, limit: int = MAX_SUPPORT_VECTORS) -> dict:
 def rbf_margin(x: np.ndarray, model: dict) -> np.ndarray:
     """intercept + sum_i coef_i * exp(-gamma * ||x - sv_i||^2) for each row of x."""
     sv, coef, gamma = model["sv"], model["coef"], model["gamma"]
-    out = np.empty(len(x), dtype=np.float64)
+    out = np.full(len(x), model["intercept"], dtype=np.float64)
     for start in range(0, len(x), _ROWS_PER_BLOCK):
         block = x[start : start + _ROWS_PER_BLOCK]
-        diff = block[:, None, :] - sv[None, :, :]
-        dist = np.einsum("ijk,ijk->ij", diff, diff)
-        out[start : start + len(block)] = model["intercept"] + np.exp(-gamma * dist) @ coef
+        for first in range(0, len(sv), _ROWS_PER_BLOCK):
+            vectors = slice(first, first + _ROWS_PER_BLOCK)
+            diff = block[:, None, :] - sv[None, vectors, :]
+            dist = np.einsum("ijk,ijk->ij", diff, diff)
+            out[start : start + len(block)] += np.exp(-gamma * dist) @ coef[vectors]
     return out
 
 
