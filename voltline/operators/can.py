@@ -113,13 +113,14 @@ def read_csv_rows(lines: DataFrame, header_table: DataFrame | None = None) -> Da
 def head_per_log(rows: DataFrame, n: int = HEAD_LINES) -> DataFrame:
     """Rows ranked by ``seq`` within each log, keeping ranks up to ``n``; adds ``rank``.
 
-    Written as a rank filter, which Spark plans as a window group limit: each
-    task keeps at most ``n`` rows per log before the shuffle, so a very long
-    log sends ``n`` rows per task rather than all of its lines.  The session
+    Copies of a row share its rank and are removed after the limit, within
+    the same partitions.  The rank filter becomes a window group limit: each
+    task keeps at most ``n`` lines per log before the shuffle, so a very long
+    log sends ``n`` lines per task rather than all of them.  The session
     limit for that rewrite is raised to ``n`` by the jobs.
     """
-    w = F.row_number().over(_by_log_seq())
-    return rows.withColumn("rank", w).where(F.col("rank") <= n)
+    w = F.dense_rank().over(_by_log_seq())
+    return rows.withColumn("rank", w).where(F.col("rank") <= n).dropDuplicates(["log_id", "seq"])
 
 
 def _by_log_seq():

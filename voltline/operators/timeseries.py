@@ -18,17 +18,31 @@ from pyspark.sql import functions as F
 from voltline.functions.names import clean_name
 
 
-def dedup_frames(decoded_frames: DataFrame) -> DataFrame:
+def _each_between(df: DataFrame, lo: Column, hi: Column, out: str) -> DataFrame:
+    """One row per whole number ``out`` from ``lo`` to ``hi``.
+
+    Ranges are split into large, then small blocks before single numbers, so a
+    gap of years in a log never becomes one long array in one row.
+    """
+    df = df.withColumns({"_lo": lo, "_hi": hi}).where("_lo <= _hi")
+    for bits in (28, 14):
+        df = df.withColumn("_block", F.explode(F.sequence(F.shiftright("_lo", bits), F.shiftright("_hi", bits))))
+        start = F.shiftleft("_block", bits)
+        df = df.withColumns({"_lo": F.greatest("_lo", start), "_hi": F.least("_hi", start + ((1 << bits) - 1))})
+    return df.withColumn(out, F.explode(F.sequence("_lo", "_hi"))).drop("_lo", "_hi", "_block")
+
+
+def dedup_frames(decoded_frames: DataFrame, same_time: bool = False) -> DataFrame:
     """Keep a frame only when no lower-seq frame of its log has the same id and values.
 
     Values and labels of every signal are compared (nulls equal); the
-    receive time is ignored.  Aggregation keeps the lowest ``seq`` per
+    receive time is ignored unless ``same_time`` asks for equal times too.  Aggregation keeps the lowest ``seq`` per
     ``(log_id, frame_id, values)`` and partial aggregation combines repeats
     inside each task before the shuffle.
     """
     sig = F.transform("decoded", lambda d: F.struct(d.getField("signal"), d.getField("value"), d.getField("label")))
     return (
-        decoded_frames.groupBy("log_id", "frame_id", sig.alias("_sig"))
+        decoded_frames.groupBy("log_id", "frame_id", sig.alias("_sig"), *(["ts"] if same_time else []))
         .agg(F.min(F.struct("seq", "ts", "decoded")).alias("k"))
         .select("log_id", F.col("k.seq").alias("seq"), F.col("k.ts").alias("ts"), "frame_id", F.col("k.decoded").alias("decoded"))
     )
@@ -104,17 +118,14 @@ def resample_seconds(merged: DataFrame) -> DataFrame:
     end_s = F.when(F.col("next_ms").isNull(), F.col("g_hi")).otherwise(F.ceil(F.col("next_ms") / 1000).cast("long") - 1)
     lo = F.greatest(F.when(F.col("is_first"), F.col("g_lo")).otherwise(first_s), F.col("g_lo"))
     hi = F.least(end_s, F.col("g_hi"))
-    numeric = seg.where(lo <= hi).select(
-        "log_id", "signal", "t_ms", "value", "next_ms", "next_v", F.explode(F.sequence(lo, hi)).alias("s")
-    )
-    numeric = numeric.select(
+    numeric = _each_between(seg, lo, hi, "s").select(
         "log_id",
         F.timestamp_seconds("s").alias("second"),
         clean_name(F.col("signal")).alias("feature"),
         _interpolate(F.col("s") * 1000).alias("value"),
     )
-    flags = categorical_flags(merged).join(bounds, "log_id").where(F.col("g_lo") <= F.col("g_hi"))
-    flags = flags.select("log_id", "raw_feature", F.explode(F.sequence("g_lo", "g_hi")).alias("s")).select(
+    flags = categorical_flags(merged).join(bounds, "log_id")
+    flags = _each_between(flags, F.col("g_lo"), F.col("g_hi"), "s").select(
         "log_id",
         F.timestamp_seconds("s").alias("second"),
         clean_name(F.col("raw_feature")).alias("feature"),
@@ -132,10 +143,7 @@ def interpolate_milliseconds(merged: DataFrame) -> DataFrame:
     seg = _segments(merged).join(bounds, "log_id")
     lo = F.when(F.col("is_first"), F.col("lo_ms")).otherwise(F.col("t_ms"))
     hi = F.when(F.col("next_ms").isNull(), F.col("hi_ms")).otherwise(F.col("next_ms") - 1)
-    grid = seg.where(lo <= hi).select(
-        "log_id", "signal", "t_ms", "value", "next_ms", "next_v", F.explode(F.sequence(lo, hi)).alias("g")
-    )
-    return grid.select(
+    return _each_between(seg, lo, hi, "g").select(
         "log_id",
         F.timestamp_millis("g").alias("ts"),
         clean_name(F.col("signal")).alias("feature"),

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from voltline.functions.names import clean_name
 from voltline.operators import can, features, history, timeseries
-from voltline.plans.common import materialize
-from voltline.session import ship_by_value, run_dir, use_utc
+from voltline.plans.common import materialize, write_once
+from voltline.session import delete_own_dir, run_dir, ship_by_value, use_utc
 from voltline.sources.tables import read_table
 
 FEATURE_PLAN_SQL = """
@@ -84,13 +84,15 @@ class CanDiagnosis:
         self.spark = spark
         self.data_dir = data_dir
         self.head_lines = head_lines
+        self._staged: list[str] = []
         t = run_time or datetime.now(timezone.utc)
         self.run_time = t.astimezone(timezone.utc) if t.tzinfo else t.replace(tzinfo=timezone.utc)
 
     # -- inputs ---------------------------------------------------------
     @cached_property
     def lines(self) -> DataFrame:
-        return can.distinct_lines(read_table(self.spark, self.data_dir, "can_lines"))
+        """The uploaded lines; a line loaded twice is there twice."""
+        return read_table(self.spark, self.data_dir, "can_lines").select("log_id", "line_no", "line")
 
     @cached_property
     def catalogue_rows(self) -> list[dict]:
@@ -108,7 +110,14 @@ class CanDiagnosis:
 
     def stage(self, df: DataFrame, purpose: str) -> DataFrame:
         """Write an intermediate table once; the branches that reuse it read it back."""
-        return materialize(self.spark, df, purpose)
+        path = run_dir(self.spark, purpose)
+        self._staged.append(path)
+        return write_once(self.spark, df, path)
+
+    def discard_staged(self) -> None:
+        """Delete the intermediate tables of this run; results that still read them must be written first."""
+        while self._staged:
+            delete_own_dir(self.spark, self._staged.pop())
 
     # -- headers and rows ------------------------------------------------
     @cached_property
@@ -121,11 +130,13 @@ class CanDiagnosis:
 
     @cached_property
     def csv_rows(self) -> DataFrame:
-        return can.read_csv_rows(self.lines, self.headers)
+        return can.read_csv_rows(can.distinct_lines(self.lines), self.headers)
 
     @cached_property
     def head(self) -> DataFrame:
-        return self.csv_rows if self.head_lines is None else can.head_per_log(self.csv_rows, self.head_lines)
+        if self.head_lines is None:
+            return self.csv_rows
+        return can.head_per_log(can.read_csv_rows(self.lines, self.headers), self.head_lines)
 
     @cached_property
     def parsed(self) -> DataFrame:
@@ -217,13 +228,17 @@ class CanDiagnosis:
         )
 
     def archive(self, diagnosis: DataFrame, path: str) -> DataFrame:
-        """Write the raw lines of every log with a verdict under ``path/verdict=...``."""
+        """Write the raw lines of every log with a verdict under ``path/verdict=...``.
+
+        Copies of a line meet in one range of lines, so they are removed where they are written.
+        """
         scored = diagnosis.where(F.col("verdict").isNotNull()).select(
             "log_id", "verdict", self.archive_name(F.col("serial")).alias("archive_name")
         )
         rows = self.lines.join(scored, "log_id").select("verdict", "archive_name", "log_id", "line_no", "line")
         (
             rows.repartitionByRange("log_id", "line_no")
+            .dropDuplicates(["log_id", "line_no"])
             .sortWithinPartitions("verdict", "log_id", "line_no")
             .write.mode("overwrite")
             .partitionBy("verdict")
@@ -406,6 +421,7 @@ def archive_by_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines of every diagnosed log written in a folder per verdict, read back."""
     job = CanDiagnosis(spark, data_dir)
     diagnosis = materialize(spark, job.diagnosis, "can-diagnosis")
+    job.discard_staged()
     return job.archive(diagnosis, run_dir(spark, "can-archive"))
 
 
@@ -413,6 +429,7 @@ def can_diagnosis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnose every log, archive the raw lines of scored logs by verdict, return the verdicts."""
     job = CanDiagnosis(spark, data_dir)
     diagnosis = materialize(spark, job.diagnosis, "can-diagnosis")
+    job.discard_staged()
     job.archive(diagnosis, run_dir(spark, "can-archive"))
     return diagnosis
 

@@ -13,6 +13,10 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     Cuts the lineage of results that several outputs reuse, so each is
     computed once and a lost executor recomputes from the written table.
     """
-    path = run_dir(spark, purpose)
+    return write_once(spark, df, run_dir(spark, purpose))
+
+
+def write_once(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new folder ``path`` and read it back."""
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+#: Folders that this process made with ``run_dir`` and has not deleted.
+_own_dirs: set[str] = set()
 
 
 def build_session(app_name: str = "voltline", master: str | None = None, **conf: str) -> SparkSession:
@@ -77,9 +79,19 @@ def run_dir(spark: SparkSession, purpose: str) -> str:
     path = f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
+    _own_dirs.add(path)
     return path
 
 
+def delete_own_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``run_dir`` made in this process; any other path is refused."""
+    if path not in _own_dirs:
+        raise ValueError(f"not a folder of this run: {path}")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _own_dirs.discard(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (Hadoop-compatible) file system."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)

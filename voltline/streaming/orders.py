@@ -31,24 +31,28 @@ class OrderTables:
         self.root = root
         self.initial = initial_orders.select(*op.ORDER_COLUMNS)
 
-    def committed(self) -> list[int]:
+    def last_committed(self, before: int | None = None) -> int | None:
+        """The latest published batch, or the latest ahead of batch ``before``; none yet gives None.
+
+        Batches are published in order, so all earlier ones are published too.
+        """
         path = f"{self.root}/commits"
         if not path_exists(self.spark, path):
-            return []
-        return sorted(r["batch_id"] for r in self.spark.read.parquet(path).select("batch_id").distinct().collect())
-
+            return None
+        batches = self.spark.read.parquet(path)
+        if before is not None:
+            batches = batches.where(F.col("batch_id") < before)
+        return batches.agg(F.max("batch_id")).first()[0]
 
     def orders(self, before: int | None = None) -> DataFrame:
-        done = [b for b in self.committed() if before is None or b < before]
-        if not done:
-            return self.initial
-        return self.spark.read.parquet(f"{self.root}/orders/v={done[-1]}")
+        last = self.last_committed(before)
+        return self.initial if last is None else self.spark.read.parquet(f"{self.root}/orders/v={last}")
 
     def _committed_part(self, name: str, before: int | None = None) -> DataFrame | None:
-        done = [b for b in self.committed() if before is None or b < before]
-        if not done:
+        last = self.last_committed(before)
+        if last is None:
             return None
-        return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("batch_id").isin(done)).drop("batch_id")
+        return self.spark.read.parquet(f"{self.root}/{name}").where(F.col("batch_id") <= last).drop("batch_id")
 
     def events(self) -> DataFrame | None:
         return self._committed_part("events")
@@ -63,7 +67,8 @@ class OrderTables:
 def apply_batch(spark: SparkSession, tables: OrderTables, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of work-log messages (see the module description)."""
     root = tables.root
-    if batch_id in tables.committed():
+    last = tables.last_committed()
+    if last is not None and batch_id <= last:
         return
     stored = tables.orders(before=batch_id)
     earlier = tables.accepted(before=batch_id)
