@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.session import run_dir
+from voltline.session import delete_own_dir, run_dir
 
 #: White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACE = " \t\n\x0b\f\r"
@@ -15,7 +16,22 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
+#: Folders of the open ``short_lived`` blocks, the innermost last.
+_short_lived: list[list[str]] = []
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Delete what ``staged`` writes in this block when it ends, apart from tables that ``outlive`` it."""
+    _short_lived.append([])
+    try:
+        yield
+    finally:
+        for folder in _short_lived.pop():
+            delete_own_dir(spark, folder)
+
+
+def staged(df: DataFrame, purpose: str, outlive: bool = False) -> DataFrame:
     """Write ``df`` once under the shared checkpoint folder and read it back.
 
     The written table cuts the lineage: later steps never repeat the work
@@ -23,7 +39,10 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     then of no more use and are cleaned up with the write.
     """
     spark = df.sparkSession
-    path, before = f"{run_dir(spark, purpose)}/rows", spark.conf.get(SHUFFLE_CLEANUP, "false")
+    folder, before = run_dir(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP, "false")
+    path = f"{folder}/rows"
+    if _short_lived and not outlive:
+        _short_lived[-1].append(folder)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         df.write.parquet(path)
