@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import archives, decontaminate, mixing, paragraphs, quality, secrets, simhash, token_files, toxicity, urls
+from voltline.llm import archives, decontaminate, mixing, paragraphs, quality, secrets, simhash, token_files, toxicity, urls, whitening
 from voltline.session import run_dir
 from voltline.sources.tables import read_table
 
@@ -82,3 +82,22 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, rule and verdict of every page's URL."""
     return urls.judge(read_table(spark, data_dir, "pages")).select("page_id", "host", "path", "rule", "verdict")
+
+
+def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, fitted to their entries in steps of 1/64."""
+    rows = whitening.usable(read_table(spark, data_dir, "embeddings"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000)
+    rows = rows.select("vec_id", steps.alias("steps"))
+    fitted = whitening.fit(rows, "steps", 32)
+    n, sums = F.lit(fitted.n).cast("long"), F.array(*[F.lit(int(s)) for s in fitted.sums]).cast("array<long>")
+    apart = F.zip_with("steps", sums, lambda x, s: n * x - s)
+    # Null if the sum of squares is beyond a long.
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    shares = F.array(*[F.lit(float(e / fitted.total)) for e in fitted.eigenvalues]).cast("array<double>")
+    found = rows.select("vec_id", deviation.alias("deviation"), fitted.column("steps").alias("whitened"))
+    found = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(whitening.identity_error(rows, "steps", fitted)).alias("identity_error"),
+    )
