@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import archives, decontaminate, mixing, paragraphs, quality, secrets, simhash, token_files, toxicity, urls, whitening
+from voltline.llm import archives, decontaminate, manifest, mixing, paragraphs, quality, secrets, simhash, token_files, toxicity, urls, whitening
 from voltline.session import run_dir
 from voltline.sources.tables import read_table
 
@@ -101,3 +101,19 @@ def whitened_components(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
         F.get(shares, F.col("at")).alias("explained"), F.lit(whitening.identity_error(rows, "steps", fitted)).alias("identity_error"),
     )
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof of every document in a manifest by source, checked against texts of which half have lost their line feeds."""
+    docs = read_table(spark, data_dir, "documents")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.lit(False))
+    digest = lambda text: manifest.record_digest("doc_id", "source", "lang", "n_chars", text)
+    now = F.when(changed & F.contains("text", F.lit("\n")), digest(F.translate("text", "\n", "")))
+    leaf = F.struct(digest("text").alias("digest"), "doc_id", now.alias("now"))
+    found, root = manifest.manifest(docs.select(F.col("source").alias("tree"), leaf.alias("leaf"), "doc_id"), ["doc_id"])
+    folded = manifest.fold(F.coalesce("leaf.now", "leaf.digest"), F.col("path"))
+    found = found.select(
+        "leaf.doc_id", F.col("leaf.digest").alias("leaf"), F.col("top").alias("subroot"), F.lit(root).alias("root"),
+        F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root"),
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
