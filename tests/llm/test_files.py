@@ -15,11 +15,10 @@ from voltline.session import run_dir
 
 
 def test_token_round_trip(spark):
-    texts = ["b  c", None, "", "the end.\nNew line, isn't it?", " lead", "é à\tb 12", "<|endoftext|> x", "word " * 5000, "the end."]
+    texts = ["b  c", None, "", "the end.\nNew line, isn't it?", " lead", "é à\tb 12", "a <|endoftext|> x<|endoftext|>", "word " * 5000, "the end."]
     docs = spark.createDataFrame([(i * 7 % 9, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, part string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(file)
-    plain.encode_special_tokens = True
     folder = f"{run_dir(spark, 'test-tokens')}/ids"
     token_files.write(token_files.encode(docs, file, ["doc_id"]), folder)
     expected, start = {}, 0

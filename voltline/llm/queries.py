@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.llm import archives, decontaminate, manifest, mixing, paragraphs, quality, secrets, simhash, token_files, toxicity, urls, whitening
+from voltline.llm import archives, decontaminate, manifest, mixing, packing, paragraphs, quality, secrets, simhash, token_files, toxicity, urls, whitening
 from voltline.session import run_dir
 from voltline.sources.tables import read_table
 
@@ -117,3 +117,9 @@ def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"), folded.alias("folded_root"),
     )
     return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 1024 tokens, with a checksum of its ids."""
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -45,8 +45,8 @@ class Pieces(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.model = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -67,9 +67,10 @@ class Pieces(dict):
 
         A byte-level tokenizer never joins characters across a single space or
         line feed between two words, so such texts are put together from their
-        pieces.  Texts with any other white space are encoded in one go.
+        pieces.  Texts with any other white space or with the string of a
+        special token are encoded in one go.
         """
-        if not text or text[0] in " \n" or text[-1] in " \n" or any(x in text for x in ODD_SPACE) or any(x in text for x in WIDE_SPACE):
+        if not text or text[0] in " \n" or text[-1] in " \n" or any(x in text for odd in (ODD_SPACE, WIDE_SPACE, self.special) for x in odd):
             return self.whole(text)
         return b"".join(map(self.__getitem__, f"\0{text}".replace("\n", " \n \0").split(" ")))
 
