@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -175,14 +175,14 @@ class Places:
             start += length
 
 
-def encode(docs: DataFrame, tokenizer_file: str, window: int, end_id: int) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, memory: Broadcast) -> DataFrame:
     """Token ids of every document with the end id, as little-endian unsigned 32-bit integers.
 
     ``rest`` is what exceeds whole windows.  Within its ``part`` (the task that
     wrote it) a document has a ``number`` among those of equal rest and follows
-    ``wholes`` whole windows.
+    ``wholes`` whole windows.  Each Python worker keeps the pieces it has
+    encoded in its own copy of ``memory``, an empty dictionary.
     """
-    memory = docs.sparkSession.sparkContext.broadcast({})  # each Python worker fills its own copy and keeps it between tasks
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +213,8 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, end_id: int =
     integers.  Null texts count as empty: they have only the end id.  Rows that
     share a ``doc_id`` are packed as documents of their own.
     """
-    rows = staged(encode(docs, tokenizer_file, window, end_id), "packing-ids")
+    memory = docs.sparkSession.sparkContext.broadcast({})
+    rows = staged(encode(docs, tokenizer_file, window, end_id, memory), "packing-ids")
     counts = rows.groupBy("part", "rest").agg(F.count("*").alias("count"), F.sum(F.expr(f"length(ids) div {4 * window}")).alias("whole"))
     counts = staged(counts, "packing-counts")
     earlier = lambda column, among: F.sum(column).over(among.orderBy("part")) - F.col(column)
@@ -232,6 +233,7 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, end_id: int =
 
     @F.arrow_udf(PIECES)
     def pieces(size: pa.Array, rest: pa.Array, number: pa.Array, whole: pa.Array) -> pa.Array:
+        memory.value.clear()  # all texts are encoded
         places, ends, found = Places(planned.value), [0], []
         for n, r, i, w in zip(*(c.to_pylist() for c in (size, rest, number, whole))):
             found += [(k * window, window, w + k, 0) for k in range(n // window)]

@@ -29,10 +29,20 @@ BATCH = 500
 REMEMBERED = 1_000_000
 #: White space other than a space or a line feed, and the character that marks pieces.
 ODD_SPACE = "\0\t\x0b\f\r\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Code points below this are Latin, Greek, Cyrillic or their signs.
+FAMILIAR = "\u0530"
+PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 #: White space next to white space.
 WIDE_SPACE = ("  ", " \n", "\n ", "\n\n")
 
 
+def byte_letters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary: printable ones for themselves, then from U+0100 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {b: b for b in printable} | {b: 256 + i for i, b in enumerate(others)}
+
+
 class Pieces(dict):
     """Ids of pieces of text (little-endian unsigned 32-bit), encoded when first asked for.
 
@@ -46,19 +56,23 @@ class Pieces(dict):
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        self.space = chr(self.letters[ord(" ")])
+        self.raw = [struct.pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        if piece.isascii() and piece.isalpha():  # one word for the tokenizer, so its model alone gives the ids
-            ids = [t.id for t in self.model.tokenize(f"\u0120{piece}")]
-            found = struct.pack(f"<{len(ids)}I", *ids)
-        elif piece[-1] in ".," and piece[:-1].isalpha():  # punctuation after a word is a piece of its own
-            found = self[piece[:-1]] + self[f"\0{piece[-1]}"]
+        space, text = ("", piece[1:]) if piece[0] == "\0" else (" ", piece)
+        if text.isalpha() and (text.isascii() or max(text) < FAMILIAR):  # one word for the tokenizer, so its model alone gives the ids
+            letters = text if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
+            found = b"".join([self.raw[t.id] for t in self.model.tokenize(self.space + letters if space else letters)])
+        elif (word := text.rstrip(PUNCTUATION)) != text and word.isalpha():  # punctuation after a word is a piece of its own
+            found = self[piece[: len(word) - len(text)]] + self[f"\0{text[len(word):]}"]
         else:
-            found = self.whole(piece if piece == "\n" else piece[1:] if piece[0] == "\0" else f" {piece}")
+            found = self.whole(piece if piece == "\n" else space + text)
         self[piece] = found
         return found
 
