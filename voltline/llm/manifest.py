@@ -160,8 +160,10 @@ def proofs(tiers: list[DataFrame], above: DataFrame) -> DataFrame:
     for tier in reversed(tiers):
         above = above.select(F.col("tree").alias("of"), F.col("index").alias("in"), F.col("path").alias("rest"), "top")
         blocks = tier.join(above, F.col("tree").eqNullSafe(F.col("of")) & (F.col("block") == F.col("in")))
-        steps = _steps(F.col("log"), F.size("rows"), F.col("leaves"))
-        each = blocks.select("tree", "rest", "top", F.inline(F.arrays_zip(F.col("rows").alias("row"), steps.alias("steps"))))
+        # Not deterministic to the optimizer, which would otherwise also run it in a filter of its own.
+        steps = _steps.asNondeterministic()(F.col("log"), F.size("rows"), F.col("leaves"))
+        each = blocks.select("tree", "rest", "top", "rows", steps.alias("steps"))
+        each = each.select("tree", "rest", "top", F.inline(F.arrays_zip(F.col("rows").alias("row"), "steps")))
         above = each.select("tree", F.col("row.index").alias("index"), F.col("row.leaf").alias("leaf"), F.concat("steps", "rest").alias("path"), "top")
     return above.drop("index")
 

@@ -243,7 +243,8 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int = 1024, end_id: int =
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, ["start", "length", "sequence_id", "offset"]))
 
     rows = rows.join(before, ["part", "rest"]).withColumn("doc_tokens", F.expr("length(ids) div 4"))
-    places = pieces("doc_tokens", "rest", F.col("number") + F.col("before"), F.col("wholes") + F.col("wholes_before"))
+    # Not deterministic to the optimizer, which would otherwise also run it in a filter of its own.
+    places = pieces.asNondeterministic()("doc_tokens", "rest", F.col("number") + F.col("before"), F.col("wholes") + F.col("wholes_before"))
     each = rows.select("doc_id", "ids", "doc_tokens", places.alias("places")).select("doc_id", "ids", "doc_tokens", F.inline("places"))
     return each.select(
         "doc_id", "start", "length", F.expr("substring(ids, cast(4 * start + 1 as int), cast(4 * length as int))").alias("ids"),

@@ -54,7 +54,8 @@ class Whitening:
             ends = np.arange(len(batch) + 1, dtype=np.int32) * found.shape[1]
             return pa.ListArray.from_arrays(pa.array(ends), pa.array(found.ravel()))
 
-        return whiten(vector)
+        # Not deterministic to the optimizer, which would otherwise run it again in a filter of its own.
+        return whiten.asNondeterministic()(vector)
 
 
 def matrix(vectors: pa.Array, width: int) -> np.ndarray:
