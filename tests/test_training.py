@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from voltline.operators import search
 from voltline.operators import training as tr
 from voltline.plans import training as plans
 from voltline.plans.common import materialize
@@ -104,3 +106,27 @@ def test_models_beat_the_constant_baseline_on_few_rows(spark, mid_dir):
     assert tr.log_loss(faults, "iso_fault") <= 0.9 * tr.log_loss(faults.withColumn("probability", F.lit(share)), "iso_fault")
     energy = plans.energy_training_job(spark, mid_dir)
     assert tr.rmse(energy, "energy_kwh") <= 0.8 * tr.rmse(energy.withColumn("prediction", F.lit(mean)), "energy_kwh")
+
+
+def test_search_keeps_its_budget_and_chooses_the_best_full_training(spark, small_dir):
+    for budget in (1, 2.5, 6):
+        fits = plans.model_search_job(spark, small_dir, budget).orderBy("fit_no").collect()
+        split = plans.split_fractions(spark, small_dir)
+        rows = split.where("split = 'train'").count()
+        assert [r["fit_no"] for r in fits] == list(range(1, len(fits) + 1))
+        assert sum(r["train_rows"] for r in fits) <= budget * rows
+        full = [r for r in fits if r["train_rows"] == rows]
+        (chosen,) = [r for r in fits if r["chosen"]]
+        assert chosen in full and chosen["validation_log_loss"] == min(r["validation_log_loss"] for r in full)
+        if budget > 1:
+            assert len({r["candidate"] for r in fits}) > budget
+
+
+def test_rungs_spend_at_most_the_budget():
+    for budget in (1, 1.5, 2, 3, 8, 50):
+        for most in (2, 3, 5):
+            plan = search.rungs(budget, most)
+            assert plan[-1][0] >= 1 and plan[-1][1] == 1
+            assert sum(n * share for n, share in plan) <= budget + 1e-9
+    with pytest.raises(ValueError):
+        search.rungs(0.5, 3)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.functions.names import clean_name
-from voltline.operators import can, features, history, timeseries
+from voltline.operators import can, features, history, log_types, timeseries
 from voltline.plans.common import materialize, write_once
 from voltline.session import delete_own_dir, run_dir, ship_by_value, use_utc
 from voltline.sources.tables import read_table
@@ -461,3 +461,26 @@ def charging_session_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ship_by_value(__name__)
+
+
+def log_types_job(spark: SparkSession, data_dir: str, most_columns: int = 500) -> DataFrame:
+    """Infer the type of every column of every uploaded log, and write all logs as one typed table.
+
+    Returns one row per log and header field: its own type, the usual type of
+    that name over all logs and how many of its values do not fit.  The typed
+    table has a column for each of the ``most_columns`` most frequent names;
+    rarer ones stay text.  It is written once and named ``typed_can_logs`` in
+    the session, beside ``can_log_misfits`` with the place and text of every
+    value that does not fit.
+    """
+    use_utc(spark)
+    lines = materialize(spark, can.distinct_lines(read_table(spark, data_dir, "can_lines")), "type-lines")
+    headers = materialize(spark, can.headers(lines), "type-headers")
+    rows = log_types.data_lines(lines, headers)
+    report = materialize(spark, log_types.column_types(rows, headers), "log-types")
+    names = report.where("usual_type IS NOT NULL").groupBy("name").agg(F.first("usual_type").alias("type"), F.count("*").alias("logs"))
+    usual = {r["name"]: r["type"] for r in names.orderBy(F.desc("logs"), "name").limit(most_columns).collect()}
+    table = materialize(spark, log_types.typed_rows(rows, usual), "typed-logs")
+    table.drop("misfits").createOrReplaceTempView("typed_can_logs")
+    table.select("log_id", "line_no", F.inline("misfits")).createOrReplaceTempView("can_log_misfits")
+    return report

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import logging
+import time
+import zlib
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltline.operators import search
 from voltline.operators import training as tr
 from voltline.plans.common import materialize
-from voltline.session import path_exists, shared_dir, use_utc
+from voltline.session import child_paths, path_exists, shared_dir, use_utc
 from voltline.sources.catalog import register_dataset as register
 from voltline.sources.tables import table_path
 
@@ -19,13 +22,29 @@ _log = logging.getLogger(__name__)
 DATASET_NAME = "charger_sessions"
 FAULT_MODEL_NAME = "iso_fault_classifier"
 ENERGY_MODEL_NAME = "energy_kwh_regressor"
+SEARCH_MODEL_NAME = "iso_fault_search"
+#: What a model search may spend, in trainings on all rows of the train split.
+SEARCH_BUDGET = 8
 KEY, FAULT_LABEL, ENERGY_LABEL = "row_id", "iso_fault", "energy_kwh"
 NOT_INPUTS = (KEY, FAULT_LABEL, ENERGY_LABEL, "split")
 
 
+def _versions(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder of all models of that name that were trained on this data folder."""
+    return f"{shared_dir(spark)}/models/{name}/{zlib.crc32(data_dir.encode()):08x}"
 
-def model_path(spark: SparkSession, name: str) -> str:
-    return f"{shared_dir(spark)}/models/{name}"
+
+def save_model(spark: SparkSession, name: str, data_dir: str, model: PipelineModel) -> PipelineModel:
+    """Save a new version of a named model and read it back; earlier versions stay."""
+    path = f"{_versions(spark, name, data_dir)}/{time.time_ns():020d}"
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
+def saved_model(spark: SparkSession, name: str, data_dir: str) -> PipelineModel | None:
+    """The latest model of that name trained on this data folder, or None."""
+    complete = [p for p in sorted(child_paths(spark, _versions(spark, name, data_dir))) if path_exists(spark, f"{p}/metadata/_SUCCESS")]
+    return PipelineModel.load(complete[-1]) if complete else None
 
 
 def register_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +78,7 @@ def _train(spark: SparkSession, data_dir: str, label: str, task: str, name: str)
     data = materialize(spark, tr.split_by_key(_sessions(spark, data_dir), KEY), "training-split")
     pipeline, scores = tr.train_best(data, label, task, NOT_INPUTS)
     _log.info("validation objective per candidate for %s: %s", name, scores)
-    path = model_path(spark, name)
-    pipeline.write().overwrite().save(path)
-    model = PipelineModel.load(path)
+    model = save_model(spark, name, data_dir, pipeline)
     scored = tr.score(model, data.where(F.col("split") == "test"), NOT_INPUTS)
     if task == "classification":
         out = tr.class_probability(scored).select(KEY, F.col(label).cast("int").alias(label), "probability")
@@ -104,9 +121,26 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload the saved fault classifier by name and score every distinct session."""
-    path = model_path(spark, FAULT_MODEL_NAME)
-    if not path_exists(spark, path):
+    model = saved_model(spark, FAULT_MODEL_NAME, data_dir)
+    if model is None:
         fault_training_job(spark, data_dir)
-    model = PipelineModel.load(path)
+        model = saved_model(spark, FAULT_MODEL_NAME, data_dir)
     rows = _sessions(spark, data_dir)
     return tr.class_probability(tr.score(model, rows, NOT_INPUTS)).select(KEY, "probability")
+
+
+def model_search_job(spark: SparkSession, data_dir: str, budget: float = SEARCH_BUDGET) -> DataFrame:
+    """Search for the best iso_fault classifier within a budget, save it and report every fit.
+
+    ``budget`` counts trainings on the whole train split; a fit on a part of
+    it costs that part.  The model with the lowest validation log loss among
+    those trained on the whole split is ``chosen``.
+    """
+    data, stages = tr.prepare(tr.split_by_key(_sessions(spark, data_dir), KEY), NOT_INPUTS)
+    transforms = tr.fit_transforms(data.where(F.col("split") == "train"), stages)
+    rows = materialize(spark, transforms.transform(data).select(KEY, "split", FAULT_LABEL, "features"), "search-rows")
+    part = lambda name: rows.where(F.col("split") == name)
+    model, fits = search.halving_search(part("train"), part("validation"), FAULT_LABEL, KEY, budget)
+    save_model(spark, SEARCH_MODEL_NAME, data_dir, PipelineModel(stages=[*transforms.stages, model]))
+    report = [(i, f.candidate, f.train_rows, f.loss, f.chosen) for i, f in enumerate(fits, 1)]
+    return spark.createDataFrame(report, "fit_no int, candidate string, train_rows bigint, validation_log_loss double, chosen boolean")

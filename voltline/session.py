@@ -98,6 +98,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def child_paths(spark: SparkSession, path: str) -> list[str]:
+    """Full paths of what lies directly in a folder; none if there is no such folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return [str(s.getPath()) for s in system.listStatus(folder)] if system.exists(folder) else []
+
+
 def ship_by_value(module_name: str) -> None:
     """Send the functions of ``module_name`` to Python workers by value.
 
