@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltline.operators.evaluate import compute_once
+from voltline.operators.training import running_totals
 
 DEFAULT_TEXT = "World"
 NEW_STATUS, NEW_PRIORITY = 2, 2
@@ -162,10 +163,18 @@ def global_rank(spark: SparkSession, df: DataFrame, order_col: str, materialize)
     return ranged.join(F.broadcast(offsets), "_part").withColumn("rank", F.col("_before") + local).drop("_part", "_before")
 
 
-def assign_order_ids(spark: SparkSession, messages: DataFrame, orders: DataFrame, materialize) -> DataFrame:
-    """New orders: riga, first_seq, suit_id and id = max stored id + rank of first_seq."""
+def top_id(orders: DataFrame) -> int:
+    """The highest order id, 0 without orders."""
+    return orders.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+
+
+def assign_order_ids(spark: SparkSession, messages: DataFrame, orders: DataFrame, materialize, top: int | None = None) -> DataFrame:
+    """New orders: riga, first_seq, suit_id and id = max stored id + rank of first_seq.
+
+    ``top`` gives the highest stored id where ``orders`` holds only the orders that the messages may name.
+    """
     created = _creations(messages, orders)
-    top = orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+    top = top_id(orders) if top is None else top
     ranked = global_rank(spark, created, "first_seq", materialize)
     return ranked.select(
         "riga", "first_seq", "suit_id", (F.lit(int(top)) + F.col("rank")).cast("bigint").alias("id"), "c_start", "c_end"
@@ -215,6 +224,31 @@ def upsert_orders(messages: DataFrame, orders: DataFrame, new_ids: DataFrame) ->
     return updated.unionByName(fresh), applied
 
 
+def order_changes(applied: DataFrame, orders: DataFrame, new_ids: DataFrame, materialize) -> DataFrame:
+    """Per applied message its order as it stands right after it, and whether the message created it.
+
+    Progress is a running total over all messages in order and ``seq`` order,
+    less the total before the order's first message, so an order with very
+    many messages spreads over many tasks.
+    """
+    rows = running_totals(applied.select("seq", "event_id", "order_id", "start_ts", "end_ts", "quantity"), ["order_id", "seq"], ["quantity"], materialize)
+    firsts = rows.groupBy(F.col("order_id").alias("id")).agg(
+        F.min_by("start_ts", "seq").alias("first_start"), F.min_by(F.col("cum_quantity") - F.col("quantity"), "seq").alias("before")
+    )
+    none = F.lit(None).cast("bigint")
+    known = orders.select("id", "riga", "status", "priority", "actual_start", "progress", "suit_id", none.alias("created_by"))
+    new = new_ids.select(
+        "id", "riga", F.lit(NEW_STATUS).alias("status"), F.lit(NEW_PRIORITY).alias("priority"), F.col("c_start").alias("actual_start"),
+        none.alias("progress"), "suit_id", F.col("first_seq").alias("created_by"),
+    )
+    rows = rows.join(firsts.join(known.unionByName(new), "id"), F.col("order_id") == F.col("id"))
+    return rows.select(
+        "seq", "event_id", F.when(F.col("seq") == F.col("created_by"), "insert").otherwise("update").alias("change"),
+        "id", "riga", "status", "priority", F.coalesce("actual_start", "first_start").alias("actual_start"), F.col("end_ts").alias("actual_end"),
+        (F.coalesce("progress", F.lit(0)) + F.col("cum_quantity") - F.col("before")).alias("progress"), "suit_id",
+    )
+
+
 def order_events(applied: DataFrame) -> DataFrame:
     """One work event per applied message."""
     return applied.select(

@@ -1,11 +1,14 @@
 """Streaming order tracking: work-log messages applied per micro-batch.
 
-Each micro-batch runs the batch upsert against the latest published order
-table and writes, under the job's folder:
+The order table is split into parts by a hash of the order number.  Each
+micro-batch reads and rewrites only the parts its messages touch, and writes
+under the job's folder:
 
-- ``orders/v=N``: the whole order table after batch N (a new version);
-- ``events/batch_id=N``, ``rejects/batch_id=N``, ``accepted/batch_id=N``;
-- ``commits/batch_id=N``, written last, which publishes version N.
+- ``orders/batch_id=N/part=P``: the touched parts after batch N;
+- ``accepted``, ``applied``, ``events``, ``changes``, ``rejects``, each with a
+  folder ``batch_id=N``;
+- ``commits/batch_id=N``, written last: it names the batch that holds the
+  current state of every part, and so publishes the batch.
 
 A batch whose commit exists is skipped, and an uncommitted one overwrites
 its own folders, so replays after a crash and restarts from the checkpoint
@@ -15,13 +18,28 @@ accepted event ids of committed batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltline.operators import orders as op
-from voltline.session import path_exists
+from voltline.session import child_paths, path_exists
 from voltline.streaming.common import StreamPaths
 
+#: Parts of the order table.  More parts make small batches cheaper and large ones dearer.
+PARTS = 32
+#: Stands for the batch before the first, which holds the orders that were there at the start.
+START = -1
+
+
+@dataclass(frozen=True)
+class OrderState:
+    """The published order table: its highest id and the batch that last wrote each part."""
+
+    top_id: int
+    parts: dict[int, int]
+
 
 class OrderTables:
     """Reads the published state of an order-tracking job folder."""
@@ -44,9 +62,30 @@ class OrderTables:
             batches = batches.where(F.col("batch_id") < before)
         return batches.agg(F.max("batch_id")).first()[0]
 
-    def orders(self, before: int | None = None) -> DataFrame:
+    def state(self, before: int | None = None) -> OrderState:
         last = self.last_committed(before)
-        return self.initial if last is None else self.spark.read.parquet(f"{self.root}/orders/v={last}")
+        if last is not None:
+            commit = self.spark.read.parquet(f"{self.root}/commits/batch_id={last}").first()
+            return OrderState(commit["top_id"], commit["parts"])
+        if not path_exists(self.spark, f"{self.root}/orders/batch_id={START}/_SUCCESS"):
+            self.write_parts(self.initial, START)
+        return OrderState(op.top_id(self.initial), {part: START for part in self.written_parts(START)})
+
+    def write_parts(self, orders: DataFrame, batch_id: int) -> None:
+        rows = orders.withColumn("part", part_of(F.col("riga"))).repartition("part")
+        rows.write.mode("overwrite").option("maxRecordsPerFile", 5_000_000).partitionBy("part").parquet(f"{self.root}/orders/batch_id={batch_id}")
+
+    def written_parts(self, batch_id: int) -> list[int]:
+        folders = child_paths(self.spark, f"{self.root}/orders/batch_id={batch_id}")
+        return [int(path.rsplit("part=", 1)[1]) for path in folders if "/part=" in path]
+
+    def part_orders(self, state: OrderState, parts: set[int] | None = None) -> DataFrame:
+        """The orders of some parts, or of all, as of ``state``."""
+        wanted = [f"{self.root}/orders/batch_id={batch}/part={part}" for part, batch in state.parts.items() if parts is None or part in parts]
+        return self.spark.read.schema(self.initial.schema).parquet(*wanted) if wanted else self.initial.where("false")
+
+    def orders(self, before: int | None = None) -> DataFrame:
+        return self.part_orders(self.state(before))
 
     def _committed_part(self, name: str, before: int | None = None) -> DataFrame | None:
         last = self.last_committed(before)
@@ -57,6 +96,10 @@ class OrderTables:
     def events(self) -> DataFrame | None:
         return self._committed_part("events")
 
+    def changes(self) -> DataFrame | None:
+        """Every order as it stood after each applied message."""
+        return self._committed_part("changes")
+
     def rejects(self) -> DataFrame | None:
         return self._committed_part("rejects")
 
@@ -64,42 +107,43 @@ class OrderTables:
         return self._committed_part("accepted", before)
 
 
+def part_of(riga: Column) -> Column:
+    return F.pmod(F.xxhash64(riga), F.lit(PARTS)).cast("int")
+
+
 def apply_batch(spark: SparkSession, tables: OrderTables, batch: DataFrame, batch_id: int) -> None:
     """Apply one micro-batch of work-log messages (see the module description)."""
-    root = tables.root
     last = tables.last_committed()
     if last is not None and batch_id <= last:
         return
-    stored = tables.orders(before=batch_id)
-    earlier = tables.accepted(before=batch_id)
 
-    texts = op.unwrap_envelopes(batch.select("event_id", "seq", "data"))
-    parsed_path = f"{root}/parsed/batch_id={batch_id}"
-    op.parse_work_logs(texts).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
+    def written(df: DataFrame, name: str) -> DataFrame:
+        path = f"{tables.root}/{name}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
 
+    parsed = written(op.parse_work_logs(op.unwrap_envelopes(batch.select("event_id", "seq", "data"))), "parsed")
+    earlier = tables.accepted(before=batch_id)
     accepted = op.accepted_messages(parsed)
     if earlier is not None:
+        earlier = written(earlier.select("event_id", "seq").join(parsed.select("event_id").distinct(), "event_id", "left_semi"), "redelivered")
         accepted = accepted.join(earlier.select("event_id"), "event_id", "left_anti")
+    accepted = written(accepted, "accepted")
 
-    def stage(df: DataFrame) -> DataFrame:
-        path = f"{root}/rank/batch_id={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-
-    new_ids = op.assign_order_ids(spark, accepted, stored, stage)
+    state = tables.state(before=batch_id)
+    touched = {r[0] for r in accepted.select(part_of(F.col("riga"))).distinct().collect()}  # at most PARTS rows
+    stored = tables.part_orders(state, touched)
+    new_ids = written(op.assign_order_ids(spark, accepted, stored, lambda df: written(df, "rank"), state.top_id), "new-ids")
     after, applied = op.upsert_orders(accepted, stored, new_ids)
 
-    accepted.select("event_id", "seq").write.mode("overwrite").parquet(f"{root}/accepted/batch_id={batch_id}")
-    applied_path = f"{root}/applied/batch_id={batch_id}"
-    applied.write.mode("overwrite").parquet(applied_path)
-    applied = spark.read.parquet(applied_path)
-    op.order_events(applied).write.mode("overwrite").parquet(f"{root}/events/batch_id={batch_id}")
-    op.reject_reasons(parsed, applied, earlier).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
-    after.write.mode("overwrite").parquet(f"{root}/orders/v={batch_id}")
-    spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(
-        f"{root}/commits/batch_id={batch_id}"
-    )
+    applied = written(applied, "applied")
+    written(op.order_events(applied), "events")
+    written(op.order_changes(applied, stored, new_ids, lambda df: written(df, "totals")), "changes")
+    written(op.reject_reasons(parsed, applied, earlier), "rejects")
+    tables.write_parts(after, batch_id)
+    parts = state.parts | {part: batch_id for part in tables.written_parts(batch_id)}
+    commit = [(max(state.top_id, op.top_id(new_ids)), parts)]
+    written(spark.createDataFrame(commit, "top_id bigint, parts map<int,bigint>"), "commits")
 
 
 def start_order_tracking(spark: SparkSession, msgs: DataFrame, initial_orders: DataFrame, paths: StreamPaths):
