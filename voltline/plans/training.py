@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltline.operators import search
+from voltline.operators import profile, search
 from voltline.operators import training as tr
 from voltline.plans.common import materialize
 from voltline.session import child_paths, path_exists, shared_dir, use_utc
@@ -144,3 +144,17 @@ def model_search_job(spark: SparkSession, data_dir: str, budget: float = SEARCH_
     save_model(spark, SEARCH_MODEL_NAME, data_dir, PipelineModel(stages=[*transforms.stages, model]))
     report = [(i, f.candidate, f.train_rows, f.loss, f.chosen) for i, f in enumerate(fits, 1)]
     return spark.createDataFrame(report, "fit_no int, candidate string, train_rows bigint, validation_log_loss double, chosen boolean")
+
+
+def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe every training input and choose its treatment from its values.
+
+    The treated inputs, fitted on the train split, are named
+    ``treated_sessions`` in the session: ``row_id``, ``split`` and ``features``.
+    """
+    data = tr.split_by_key(_sessions(spark, data_dir), KEY)
+    report = materialize(spark, profile.column_profile(data, [c for c in data.columns if c not in NOT_INPUTS]), "column-profile")
+    treated, stages = profile.treat(data, {r["column"]: r["treatment"] for r in report.collect()})
+    model = tr.fit_transforms(treated.where(F.col("split") == "train"), stages)
+    materialize(spark, model.transform(treated).select(KEY, "split", "features"), "treated").createOrReplaceTempView("treated_sessions")
+    return report
