@@ -62,6 +62,11 @@ def words(text: Column) -> Column:
     return let(trimmed, lambda t: F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, SPACE_CLASS + "+")))
 
 
+def packed(docs: DataFrame, *more: Column) -> DataFrame:
+    """Each row whole as ``doc``, its ``key`` and ``more``; ``select("doc.*")`` gives the row back, whatever its columns are called."""
+    return docs.select(F.struct("*").alias("doc"), row_key().alias("key"), *more)
+
+
 def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
     """Names a row by id and text, so rows that share an id or have none stay apart."""
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), F.col(text_col).isNull().alias("none"))

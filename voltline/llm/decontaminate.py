@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltline.llm.common import row_key
+from voltline.llm.common import packed, row_key
 from voltline.session import ship_by_value
 
 ship_by_value(__name__)
@@ -187,29 +188,33 @@ def find_items(docs: DataFrame, benchmark: DataFrame, keep: list[str]) -> DataFr
 
     Case, punctuation and white space are ignored.  Items shorter than a
     q-gram must occur exactly, as whole words.  Empty and null texts match
-    nothing.  The benchmark is indexed in parts of bounded size, each sent to
-    the executors once; every document is searched for all of them.
+    nothing.  The benchmark is read and indexed in parts of bounded size, each
+    sent to the executors once; every document is searched for all of them.
     """
-    parts, size = [[]], 0
-    for row in benchmark.select("item_id", "text").where("text is not null").distinct().orderBy("item_id", "text").toLocalIterator():
-        if size + len(row["text"]) > INDEX_CHARS and parts[-1]:
-            parts, size = [*parts, []], 0
-        parts[-1].append((row["item_id"], row["text"]))
-        size += len(row["text"])
     rows = docs.select("text", *keep)
     schema = ", ".join([f"`{c}` {t}" for c, t in rows.dtypes[1:]] + ["item_id long, start int, edits int"])
-    found = [_search(rows, part, keep, schema) for part in parts]
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    return reduce(DataFrame.union, [_search(rows, part, keep, schema) for part in _parts(benchmark)])
+
+
+def _parts(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The items in lists of bounded size, one at a time; at least one list."""
+    part, size = [], 0
+    for row in benchmark.select("item_id", "text").where("text is not null").distinct().orderBy("item_id", "text").toLocalIterator():
+        if size + len(row["text"]) > INDEX_CHARS and part:
+            yield part
+            part, size = [], 0
+        part.append((row["item_id"], row["text"]))
+        size += len(row["text"])
+    yield part
 
 
 def _search(rows: DataFrame, items: list[tuple[int, str]], keep: list[str], schema: str) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast(items)
+    shared = rows.sparkSession.sparkContext.broadcast({"items": items})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = Index(shared.value)
+        if "index" not in shared.value:  # built once by each Python worker
+            shared.value["index"] = Index(shared.value["items"])
+        index = shared.value["index"]
         for batch in batches:
             hits = [(i, *hit) for i, text in enumerate(batch.column(0)) for hit in index.find(text.as_py())]
             if hits:
@@ -222,6 +227,5 @@ def _search(rows: DataFrame, items: list[tuple[int, str]], keep: list[str], sche
 
 def without_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    rows = docs.withColumn("_row", row_key())
-    leaks = find_items(rows, benchmark, ["_row"]).select(F.col("_row").alias("leak")).distinct()
-    return rows.join(leaks, F.col("_row").eqNullSafe(F.col("leak")), "left_anti").drop("_row")
+    leaks = find_items(docs.select("text", row_key().alias("leak")), benchmark, ["leak"]).select("leak").distinct()
+    return packed(docs).join(leaks, F.col("key").eqNullSafe(F.col("leak")), "left_anti").select("doc.*")

@@ -17,7 +17,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltline.llm.common import row_key, staged
+from voltline.llm.common import packed, staged
 
 
 def shares(weights: Mapping[str, float], cycle: int) -> dict[str, int]:
@@ -95,8 +95,7 @@ def mix(
 
 def in_order(docs: DataFrame, **options) -> DataFrame:
     """The rows and columns of ``docs``, range-partitioned and sorted so that files written from them follow the mixture."""
-    key = F.struct(F.col("doc_id").alias("id"), F.col("place.tie").alias("text")).alias("_key")
-    placed = staged(mix(docs, **options).select(key, F.struct("slot", "place").alias("_at")).dropDuplicates(["_key"]), "mix-order")
-    rows = docs.withColumn("_row", row_key())
-    rows = rows.join(placed, F.struct(F.col("_row.id"), F.col("_row.text")).eqNullSafe(F.col("_key")), "left")
-    return rows.repartitionByRange("_at").sortWithinPartitions("_at").select(*docs.columns)
+    of = F.struct(F.col("doc_id").alias("id"), F.col("place.tie").alias("text")).alias("of")
+    placed = staged(mix(docs, **options).select(of, F.struct("slot", "place").alias("at")).dropDuplicates(["of"]), "mix-order")
+    rows = packed(docs).join(placed, F.struct(F.col("key.id"), F.col("key.text")).eqNullSafe(F.col("of")), "left")
+    return rows.repartitionByRange("at").sortWithinPartitions("at").select("doc.*")

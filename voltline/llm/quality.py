@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltline.llm.common import let, row_key, staged, words
+from voltline.llm.common import let, packed, row_key, staged, words
 from voltline.operators.evaluate import compute_once
 
 #: Words in a window that counts as repeated when the text holds it twice.
@@ -142,4 +142,4 @@ def judge(
 def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that :func:`judge` keeps, all columns as they are."""
     bad = judge(docs, labels, **options).where("not kept").select("row").distinct()
-    return docs.withColumn("_row", row_key()).join(bad, F.col("_row").eqNullSafe(F.col("row")), "left_anti").drop("_row")
+    return packed(docs).join(bad, F.col("key").eqNullSafe(F.col("row")), "left_anti").select("doc.*")

@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltline.llm.common import staged
@@ -43,15 +43,20 @@ def fingerprint(text: bytes | None, size: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3) -> DataFrame:
-    """``(id, fingerprint)`` of every row; texts without a word, null ones too, have fingerprint 0."""
+    """``(id, content, fingerprint)`` of every row, ``content`` being a hash of the text; texts without a word, null ones too, have fingerprint 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [fingerprint(t.as_py(), size) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.int64())], ["id", "fingerprint"])
+            found = [fingerprint(t.as_py(), size) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.int64())], ["id", "content", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "id long, fingerprint long")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), content(text_col).alias("content"), F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(run, "id long, content long, fingerprint long")
+
+
+def content(text_col: str = "text") -> Column:
+    """A hash that tells texts apart, null from empty too."""
+    return F.xxhash64(F.col(text_col), F.col(text_col).isNull())
 
 
 def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -72,6 +77,23 @@ def links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
     return met.distinct().where(F.bit_count(F.expr("a ^ b")) <= max_bits)
 
 
+def grouped(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3, max_bits: int = 2) -> DataFrame:
+    """``id, content, fingerprint, component_id`` and ``root`` of every row.
+
+    ``root`` is the smallest fingerprint reachable over links and names the
+    component even where no member has an id.
+    """
+    prints = staged(fingerprints(docs, id_col, text_col, size), "fingerprints")
+    roots = components(links(prints, max_bits))
+    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
+    rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
+    )
+    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = staged(rooted.join(lowest, "root").select("fingerprint", "component_id", "root"), "components")
+    return prints.join(named, "fingerprint")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -82,22 +104,23 @@ def near_duplicates(
     and so one component.  Rows with a null id keep their row and take the
     component of their fingerprint, null if no member has an id.
     """
-    prints = staged(fingerprints(docs, id_col, text_col, size), "fingerprints")
-    roots = components(links(prints, max_bits))
-    firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    rooted = firsts.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
-    )
-    lowest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = staged(rooted.join(lowest, "root").select("fingerprint", "component_id"), "components")
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id")
+    return grouped(docs, id_col, text_col, size, max_bits).select("id", "fingerprint", "component_id")
 
 
 def first_of_each(docs: DataFrame, size: int = 3, max_bits: int = 2) -> DataFrame:
-    """The documents whose id names their component: one per group of near copies, all columns kept.
+    """One document per group of near copies, all columns kept: that with the smallest id.
 
-    Of rows with the same id all stay or go together; rows without an id stay.
+    Rows without an id come last, and of rows that share an id, one stays.
     """
-    found = near_duplicates(docs, size=size, max_bits=max_bits)
-    later = found.where("id <> component_id").select(F.col("id").alias("doc_id")).distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    same = F.struct(F.col("id").isNull().alias("none"), "id", "content")
+    copies = staged(grouped(docs, size=size, max_bits=max_bits).groupBy("root", same.alias("row")).agg(F.count("*").alias("copies")), "near-copies")
+    first = copies.groupBy(F.col("root").alias("of")).agg(F.min("row").alias("first"))
+    later = copies.join(first, F.col("root") == F.col("of")).where("row <> first").select("row")
+    own = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").cast("long").alias("id"), content().alias("content"))
+    rows = docs.select(F.struct("*").alias("doc"), own.alias("own"))
+    rows = rows.join(later, F.col("own").eqNullSafe(F.col("row")), "left_anti")
+    repeated = copies.where("copies > 1").select("row")
+    if not repeated.isEmpty():  # the same row loaded more than once
+        again = F.col("own").eqNullSafe(F.col("row"))
+        rows = rows.join(repeated, again, "left_anti").union(rows.join(repeated, again, "left_semi").dropDuplicates(["own"]))
+    return rows.select("doc.*")
