@@ -8,7 +8,6 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from voltline.llm import decontaminate, mixing, quality, queries, simhash, token_files
@@ -41,9 +40,9 @@ def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
     Rows that do not come from files are ordered by id.
     """
+    order = ["_metadata.file_name", "_metadata.row_index"]
     try:
-        docs = docs.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-        order = ["_file", "_row"]
+        docs.select(*order)
     except AnalysisException:
         order = ["doc_id"]
     folder = f"{run_dir(spark, 'corpus')}/ids"
