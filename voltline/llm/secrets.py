@@ -1,18 +1,20 @@
 """Secrets in texts: fixed patterns, and a conditional random field for what they miss.
 
-The field tags tokens as beginning a secret, continuing one or being outside.
-It looks at the token's shape, the words and signs around it and how much of the
-file looks like settings or code.  It learns from the spans that the patterns
-find, with the patterns' own keywords hidden in part of the samples so that
-it relies on more than them.  Tokens made of letters only are words and always
-outside; they cut a text into short runs, each decoded by Viterbi.
+The field tags every token of a line, plain words too, as beginning a secret,
+continuing one or being outside.  It looks at the token's shape, the word and
+signs around it and how much of the file looks like settings or code, and
+decodes each line by Viterbi.  It learns from the spans that the patterns find.
+As those know few words and forms, part of the samples hide the word before a
+token, and part of the secrets are replaced by invented ones of other forms.
 """
 
 from __future__ import annotations
 
-import hashlib
+import random
 import re
+import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,22 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: A token of the field: letters, digits and joining signs, at least one of them a digit.
-DIGITS = re.compile(r"[0-9]+")
-TOKEN_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
-BEFORE = re.compile(r"([^\W\d_]+)?\W*$")
-#: Hashed values per kind of feature.
-SLOTS = 64
+#: Tokens and what lies between them; a line feed between two tokens ends a chain.
+TOKEN = re.compile(r"([\w+/-]+)")
+SIGNS = "+/_-"
+#: Values of each kind of feature: shape, changes, variety, word before, sign before, sign after, kind of file.
+SIZES = (128, 64, 64, 1024, 64, 64, 32)
+FIRST = np.cumsum((0, *SIZES[:-1]))
+#: Characters of the shortest secret.
+LEAST = 8
+#: Tokens per chain in training; longer lines are cut there, never inside a secret.
+CHAIN = 16
+#: One in so many training chains without a secret is used, and counts as many.
+THINNED = 8
+#: Disguised copies of every secret, with so many characters around them.
+COPIES, NEARBY = 8, 80
+#: Tokens whose features a worker remembers.
+REMEMBERED = 500_000
 OUTSIDE, BEGIN, INSIDE = range(3)
 
 Span = tuple[int, int, int]
@@ -46,47 +58,31 @@ def pattern_spans(text: str) -> list[Span]:
     found = []
     low = text.lower()
     if any(w in low for w in ASSIGN_WORDS):
-        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+        found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST]
     found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     return sorted(found)
 
 
-def runs(text: str) -> list[list[tuple[int, int]]]:
-    """Tokens that may be part of a secret, in runs with nothing but signs between them."""
-    out, last = [], 0
-    for m in DIGITS.finditer(text):
-        if m.start() < last:
-            continue
-        start, end = m.span()
-        while start > last and text[start - 1] in TOKEN_SIGNS:
-            start -= 1
-        while end < len(text) and text[end] in TOKEN_SIGNS:
-            end += 1
-        if out and start - last <= 3 and not any(c.isalnum() or c == "\n" for c in text[last:start]):
-            out[-1].append((start, end))
-        else:
-            out.append([(start, end)])
-        last = end
-    return out
+class Shapes(dict):
+    """The features of a token by itself, packed into one number: shape and length, changes of kind, variety, and its hash as a word."""
+
+    def __missing__(self, token: str) -> int:
+        kinds = [2 if c.isupper() else 4 if c.isdigit() else 8 if c in SIGNS else 1 for c in token]
+        changes = sum(a != b for a, b in zip(kinds[1:], kinds[2:]))  # a capital at the start is no change
+        shape = sum(set(kinds)) * 8 + int(np.searchsorted((4, 8, 12, 16, 24, 32, 48), len(token), "right"))
+        variety = min(31, len(set(token))) + 32 * (kinds[0] == 2)
+        word = zlib.crc32(token.lower().encode()) % (SIZES[3] - 1) + 1
+        self[token] = found = shape | min(63, changes) << 7 | variety << 13 | word << 19
+        return found
+
 
+class Gaps(dict):
+    """What stands between two tokens: the sign before the next, the sign after the last, and whether a line ends."""
 
-def features(text: str, start: int, end: int, file_kind: int, hide: bool = False) -> list[int]:
-    """Ids of a token's features: shape with length, variety, word before, sign before, what follows, kind of file."""
-    token = text[start:end]
-    has = [any(map(test, token)) for test in (str.islower, str.isupper, str.isdigit)]
-    shape = sum(h << i for i, h in enumerate(has)) * 8 + min(7, len(token) // 5)
-    before = text[max(0, start - 24) : start]
-    word = (BEFORE.search(before)[1] or "").lower()
-    values = [
-        shape,
-        min(15, len(set(token))) + 16 * token[0].isupper() + 32 * any(c in "+/_-" for c in token),
-        0 if hide else hashlib.blake2b(word.encode(), digest_size=1).digest()[0] % SLOTS,
-        ord(before.rstrip(" ")[-1:] or " ") % SLOTS,
-        ord(text[end : end + 1] or " ") % SLOTS,
-        file_kind,
-    ]
-    return [k * SLOTS + v for k, v in enumerate(values)]
+    def __missing__(self, gap: str) -> int:
+        self[gap] = found = ord(gap.rstrip(" ")[-1:] or " ") % 64 | ord(gap[:1] or " ") % 64 << 6 | ("\n" in gap) << 12
+        return found
 
 
 def file_kind(text: str) -> int:
@@ -95,24 +91,61 @@ def file_kind(text: str) -> int:
     return min(15, int(200 * signs / (len(text) + 1))) + 16 * ("\n" in text)
 
 
-def fit(samples: list[tuple[list[list[int]], list[int]]], steps: int = 150, decay: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
+@dataclass
+class Reader:
+    """Turns texts into tokens with features; remembers tokens it has seen."""
+
+    shapes: Shapes = field(default_factory=Shapes)
+    gaps: Gaps = field(default_factory=Gaps)
+
+    def read(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The text in parts (gaps and tokens in turn), the features of every token, and which tokens start a line."""
+        if len(self.shapes) > REMEMBERED:
+            self.shapes.clear()
+        if len(self.gaps) > REMEMBERED:
+            self.gaps.clear()
+        parts = TOKEN.split(text)
+        n = len(parts) // 2
+        own = np.fromiter(map(self.shapes.__getitem__, parts[1::2]), np.int64, n)
+        gaps = np.fromiter(map(self.gaps.__getitem__, parts[::2]), np.int64, n + 1)
+        starts = gaps[:-1] >> 12 > 0
+        starts[:1] = True
+        before = np.where(starts, 0, np.concatenate([[0], own[:-1] >> 19])[:n])
+        values = (own & 127, own >> 7 & 63, own >> 13 & 63, before, gaps[:-1] & 63, gaps[1:] >> 6 & 63, np.full(n, file_kind(text)))
+        return parts, np.stack(values, 1) + FIRST, starts
+
+
+def places(parts: list[str]) -> np.ndarray:
+    """Where every part of a text starts, and its end."""
+    return np.concatenate([[0], np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))])
+
+
+@dataclass
+class Chains:
+    """Training chains of equal length: features, tags and how much each chain counts."""
+
+    found: np.ndarray
+    tags: np.ndarray
+    weight: np.ndarray
+
+
+def fit(groups: list[Chains], steps: int = 150, decay: float = 1e-7) -> tuple[np.ndarray, np.ndarray]:
     """Weights ``(feature, tag)`` and transitions ``(tag, tag)`` of greatest regularised likelihood.
 
-    Runs of equal length are handled together; gradients come from the
-    forward-backward sums.
+    Gradients come from the forward-backward sums.  Without any secret among
+    the chains the field tags nothing.
     """
-    weights, moves = np.zeros((6 * SLOTS, 3)), np.zeros((3, 3))
-    moves[OUTSIDE, INSIDE] = -4.0
-    groups: dict[int, list] = {}
-    for found, tags in samples:
-        groups.setdefault(len(tags), []).append((found, tags))
-    batches = [(np.array([f for f, _ in g]), np.array([t for _, t in g])) for g in groups.values()]
-    total, speed = max(1, len(samples)), [np.full_like(weights, 1e-6), np.full_like(moves, 1e-6)]
-    for _ in range(steps):
+    weights = np.zeros((sum(SIZES), 3))
+    moves = np.array([[0.0, -4.0, -8.0], [0.0, -4.0, -2.0], [0.0, -4.0, -2.0]])  # secrets are rare
+    if not any(g.tags.any() for g in groups):
+        weights[:, OUTSIDE] = 1.0
+        return weights, np.zeros((3, 3))
+    total, speed = sum(g.weight.sum() for g in groups), [np.full_like(weights, 1e-10), np.full_like(moves, 1e-10)]
+    for step in range(steps):
         up, turn = -decay * weights, -decay * moves
-        for found, tags in batches:
-            n, size = tags.shape
-            score = weights[found].sum(2)
+        for g in groups:
+            n, size = g.tags.shape
+            score = weights[g.found].sum(2)
             ahead, back = np.empty((n, size, 3)), np.zeros((n, size, 3))
             ahead[:, 0] = score[:, 0] + moves[OUTSIDE]
             for i in range(1, size):
@@ -120,22 +153,24 @@ def fit(samples: list[tuple[list[list[int]], list[int]]], steps: int = 150, deca
             for i in range(size - 2, -1, -1):
                 back[:, i] = np.logaddexp.reduce(moves + (score[:, i + 1] + back[:, i + 1])[:, None, :], axis=2)
             whole = np.logaddexp.reduce(ahead[:, -1], axis=1)
-            miss = np.eye(3)[tags] - np.exp(ahead + back - whole[:, None, None])
-            np.add.at(up, found, np.broadcast_to(miss[:, :, None, :], (*found.shape, 3)) / total)
-            turn[OUTSIDE] += miss[:, 0].sum(0) / total
+            counts = g.weight[:, None, None] / total
+            miss = (np.eye(3)[g.tags] - np.exp(ahead + back - whole[:, None, None])) * counts
+            for tag in range(3):
+                up[:, tag] += np.bincount(g.found.ravel(), np.repeat(miss[:, :, tag].ravel(), len(SIZES)), len(weights))
+            turn[OUTSIDE] += miss[:, 0].sum(0)
             for i in range(1, size):
                 pair = np.exp(ahead[:, i - 1, :, None] + moves + (score[:, i] + back[:, i])[:, None, :] - whole[:, None, None])
-                np.add.at(turn, (tags[:, i - 1], tags[:, i]), 1 / total)
-                turn -= pair.sum(0) / total
+                np.add.at(turn, (g.tags[:, i - 1], g.tags[:, i]), counts[:, 0, 0])
+                turn -= (pair * counts).sum(0)
         for value, change, seen in ((weights, up, speed[0]), (moves, turn, speed[1])):
-            seen += change**2
-            value += 0.5 * change / np.sqrt(seen)
+            seen *= 0.9
+            seen += 0.1 * change**2
+            value += 0.3 * (1 - step / steps) * change / np.sqrt(seen)
     return weights, moves
 
 
-def decode(found: list[list[int]], weights: np.ndarray, moves: np.ndarray) -> list[int]:
-    """The likeliest tags of a run (Viterbi)."""
-    score = weights[np.array(found)].sum(1)
+def decode(score: np.ndarray, moves: np.ndarray) -> list[int]:
+    """The likeliest tags of a line (Viterbi)."""
     best, came = score[0] + moves[OUTSIDE], []
     for now in score[1:]:
         ways = best[:, None] + moves
@@ -147,59 +182,125 @@ def decode(found: list[list[int]], weights: np.ndarray, moves: np.ndarray) -> li
     return tags[::-1]
 
 
-def tagged_spans(text: str, weights: np.ndarray, moves: np.ndarray) -> list[tuple[int, int]]:
-    """Secrets by the field; a long run is decoded in one go like any other."""
-    out, kind = [], file_kind(text)
-    for run in runs(text):
-        tags = decode([features(text, *t, kind) for t in run], weights, moves)
-        for (start, end), tag in zip(run, tags):
-            if tag == INSIDE and out and out[-1][2]:
-                out[-1] = (out[-1][0], end, True)
-            elif tag != OUTSIDE:
-                out.append((start, end, True))
-            elif out:
-                out[-1] = (*out[-1][:2], False)
-        if out:
-            out[-1] = (*out[-1][:2], False)
-    return [(a, b) for a, b, _ in out]
-
-
-def samples_of(text: str, limit: int = 200) -> list[tuple[list[list[int]], list[int]]]:
-    """Training runs of a text, tagged by the fixed patterns; every second secret hides the word before it."""
-    kind, spans, out = file_kind(text), pattern_spans(text), []
-    for n, run in enumerate(runs(text)[:limit]):
-        tags, last = [], None
-        for start, end in run:
-            own = next((s for s in spans if s[0] < end and start < s[2]), None)
-            tags.append(OUTSIDE if own is None else INSIDE if own == last else BEGIN)
-            last = own
-        out.append(([features(text, *t, kind, hide=n % 2 == 1) for t in run], tags))
-    return out
+def tagged_spans(reader: Reader, text: str, weights: np.ndarray, moves: np.ndarray) -> list[tuple[int, int]]:
+    """Secrets by the field.
 
+    A tag inside a secret adds at most two moves to a line's score.  Lines where
+    no token makes up for less than that are wholly outside and need no decoding.
+    """
+    parts, found, starts = reader.read(text)
+    score = weights[found].sum(1)
+    gain = max(0.0, float((moves - moves[OUTSIDE, OUTSIDE]).max()))
+    doubtful = np.flatnonzero(score[:, 1:].max(1) - score[:, OUTSIDE] > -2 * gain) if len(score) else []
+    if not len(doubtful):
+        return []
+    first = np.append(np.flatnonzero(starts), len(found))
+    at, out = places(parts), []
+    for line in np.unique(np.searchsorted(first, doubtful, "right") - 1):
+        last = OUTSIDE
+        for i, tag in enumerate(decode(score[first[line] : first[line + 1]], moves), int(first[line])):
+            if tag != OUTSIDE:
+                start, end = int(at[2 * i + 1]), int(at[2 * i + 2])
+                if tag == INSIDE and last != OUTSIDE:
+                    start = out.pop()[0]
+                out.append((start, end))
+            last = tag
+    return [(start, end) for start, end in out if end - start >= LEAST]
+
+
+def secret_values(text: str) -> list[tuple[int, int, int]]:
+    """``(announced, start, end)`` of what the fixed patterns find: where the words before a secret begin, and the secret itself."""
+    found = [(m.start(), *m.span(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= LEAST]
+    return sorted(found + [(m.start(), *m.span()) for p in (ACCESS, HEX) for m in p.finditer(text) if not any(a < m.end() and m.start() < b for a, _, b in found)])
+
+
+def invented(draw: random.Random) -> str:
+    """A made-up secret: joined words, mixed characters, hexadecimal digits, or a token with a prefix."""
+    low, up, digits = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    some = lambda signs, least, most: "".join(draw.choices(signs, k=draw.randint(least, most)))
+    form = draw.randrange(5)
+    if form == 0:
+        return "".join(some(low, 3, 8).capitalize() for _ in range(draw.randint(2, 4)))
+    if form == 1:
+        return some(low + up + digits, 10, 40)
+    if form == 2:
+        return some(digits + "abcdef", 16, 64)
+    if form == 3:
+        return some(low + up + digits + SIGNS, 12, 48)
+    return f"{some(low, 2, 4)}_{some(low + up + digits, 16, 40)}"
+
+
+def disguised(text: str, value: tuple[int, int, int], draw: random.Random) -> tuple[str, int, int]:
+    """A secret's surroundings with another secret in its place, announced by another word or by none, and where it stands."""
+    announced, start, end = value
+    left, right = text[:announced].rpartition("\n")[2][-NEARBY:], text[end:].partition("\n")[0][:NEARBY]
+    secret, way = invented(draw), draw.random()
+    if way < 0.3:
+        left += text[announced:start]
+    elif way < 0.7:
+        words = TOKEN.findall(left + right) or ["key"]
+        left += "_".join(draw.choices(words, k=draw.randint(1, 2))) + draw.choice(["=", ": ", " = ", ":", '="', ': "'])
+    else:
+        right = right.lstrip("\"'")
+    return left + secret + right, len(left), len(left) + len(secret)
+
+
+def chains(reader: Reader, text: str, spans: list[tuple[int, int]], draw: random.Random) -> Iterator[tuple[list[list[int]], list[int]]]:
+    """The lines of a text as training chains; half of them hide the word before each token."""
+    parts, found, starts = reader.read(text)
+    at, tags, first = places(parts), np.zeros(len(found), int), 0
+    for start, end in spans:
+        inside = np.flatnonzero((at[1:-1:2] < end) & (at[2::2] > start))
+        tags[inside] = INSIDE
+        tags[inside[:1]] = BEGIN
+    for i in range(1, len(tags) + 1):
+        if i == len(tags) or starts[i] or (i - first >= CHAIN and tags[i] != INSIDE):
+            chain = found[first:i].copy()
+            if draw.random() < 0.5:
+                chain[:, 3] = FIRST[3]
+            yield chain.tolist(), tags[first:i].tolist()
+            first = i
+
+
+def samples_of(reader: Reader, text: str) -> list[tuple[list[list[int]], list[int], float]]:
+    """Training chains ``(features, tags, weight)`` of a whole text: all its secrets, as they are and disguised, and some of the rest."""
+    draw, values = random.Random(zlib.crc32(text.encode("utf-8", "replace"))), secret_values(text)
+    out = []
+    for chain, tags in chains(reader, text, [v[1:] for v in values], draw):
+        if any(tags) or draw.randrange(THINNED) == 0:
+            out.append((chain, tags, 1.0 if any(tags) else float(THINNED)))
+    for value in values:
+        for _ in range(COPIES):
+            near, *span = disguised(text, value, draw)
+            out += [(chain, tags, 1.0) for chain, tags in chains(reader, near, [span], draw)]
+    return out
 
-def learn(docs: DataFrame, max_texts: int = 4000) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the field on about ``max_texts`` texts, half with and half without a pattern's secret, drawn by a hash.
 
-    Without any secret in the sample the field tags nothing.
-    """
+def learn(docs: DataFrame, max_texts: int = 2000) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the field on about ``max_texts`` texts, half with and half without a pattern's secret, drawn by a hash."""
     has = F.col("text").rlike("(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}")
-    texts = docs.where("text rlike '[0-9]'").select(has.alias("secret"), F.xxhash64("doc_id", F.lit(3)).alias("draw"), "text")
+    texts = docs.where("text is not null").select(has.alias("secret"), (F.xxhash64("doc_id", F.lit(3)) / 2.0**64 + 0.5).alias("draw"), "text")
     size = {r["secret"]: r["count"] for r in texts.groupBy("secret").count().collect()}
-    share = lambda secret: int(min(1.0, max_texts / 2 / max(1, size.get(secret, 0))) * 1_000_000)
-    part = F.pmod("draw", F.lit(1_000_000)) < F.when(F.col("secret"), share(True)).otherwise(share(False))
+    share = lambda secret: F.lit(max_texts / 2 / max(1, size.get(secret, 0)))
+    part = F.col("draw") < F.when(F.col("secret"), share(True)).otherwise(share(False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader()
         for batch in batches:
-            found = [s for t in batch.column(0) for s in samples_of(t.as_py())]
-            yield pa.RecordBatch.from_pydict({"found": pa.array([f for f, _ in found], pa.list_(pa.list_(pa.int32()))), "tags": pa.array([t for _, t in found], pa.list_(pa.int32()))})
+            found = [s for t in batch.column(0) for s in samples_of(reader, t.as_py())]
+            columns = [pa.array([s[k] for s in found], kind) for k, kind in enumerate((pa.list_(pa.list_(pa.int32())), pa.list_(pa.int32()), pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["found", "tags", "weight"])
 
-    rows = staged(texts.where(part).select("text").mapInArrow(run, "found array<array<int>>, tags array<int>"), "secret-samples")
-    samples = [(r["found"], r["tags"]) for r in rows.where("size(tags) < 20").collect()]
-    if not any(any(t) for _, t in samples):
-        weights = np.zeros((6 * SLOTS, 3))
-        weights[:, OUTSIDE] = 1.0
-        return weights, np.zeros((3, 3))
-    return fit(samples)
+    rows = staged(texts.where(part).select("text").mapInArrow(run, "found array<array<int>>, tags array<int>, weight double"), "secret-samples")
+    return fit(chains_of([tuple(r) for r in rows.collect()]))
+
+
+def chains_of(samples: list[tuple[list[list[int]], list[int], float]]) -> list[Chains]:
+    """Samples put together by length."""
+    groups: dict[int, list] = {}
+    for sample in samples:
+        groups.setdefault(len(sample[1]), []).append(sample)
+    return [Chains(*map(np.array, zip(*group))) for group in groups.values()]
 
 
 def find(docs: DataFrame, field: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -214,12 +315,13 @@ def find(docs: DataFrame, field: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     as_rows = lambda spans: [{"kind": KINDS[k], "start": a, "end": b} for a, k, b in spans]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = Reader()
         for batch in batches:
             fixed, both = [], []
             for text in batch.column(1):
                 text = text.as_py() or ""
                 spans = pattern_spans(text)
-                new = [(a, 3, b) for a, b in tagged_spans(text, weights, moves) if not any(s < b and a < e for s, _, e in spans)]
+                new = [(a, 3, b) for a, b in tagged_spans(reader, text, weights, moves) if not any(s < b and a < e for s, _, e in spans)]
                 fixed.append(as_rows(spans))
                 both.append(as_rows(sorted(spans + new)))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fixed, pa.list_(one)), pa.array(both, pa.list_(one))], ["doc_id", "patterns", "spans"])
