@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +17,20 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SPACE_CLASS = r"[\x20\x09-\x0D]"
 
 
-#: Folders of the open ``short_lived`` blocks, the innermost last.
-_short_lived: list[list[str]] = []
+#: Folders of this thread's open ``short_lived`` blocks, the innermost last.
+_short_lived: ContextVar[tuple[list[str], ...]] = ContextVar("short_lived", default=())
 
 
 @contextmanager
 def short_lived(spark: SparkSession) -> Iterator[None]:
-    """Delete what ``staged`` writes in this block when it ends, apart from tables that ``outlive`` it."""
-    _short_lived.append([])
+    """Delete what ``staged`` writes in this block when it ends; tables that ``outlive`` it belong to the block around it, if any."""
+    folders: list[str] = []
+    outer = _short_lived.set((*_short_lived.get(), folders))
     try:
         yield
     finally:
-        for folder in _short_lived.pop():
+        _short_lived.reset(outer)
+        for folder in folders:
             delete_own_dir(spark, folder)
 
 
@@ -41,8 +44,9 @@ def staged(df: DataFrame, purpose: str, outlive: bool = False) -> DataFrame:
     spark = df.sparkSession
     folder, before = run_dir(spark, purpose), spark.conf.get(SHUFFLE_CLEANUP, "false")
     path = f"{folder}/rows"
-    if _short_lived and not outlive:
-        _short_lived[-1].append(folder)
+    blocks = _short_lived.get()[:-1] if outlive else _short_lived.get()
+    if blocks:
+        blocks[-1].append(folder)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         df.write.parquet(path)

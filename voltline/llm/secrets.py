@@ -276,13 +276,14 @@ def samples_of(reader: Reader, text: str) -> list[tuple[list[list[int]], list[in
     return out
 
 
-def learn(docs: DataFrame, max_texts: int = 2000) -> tuple[np.ndarray, np.ndarray]:
-    """Fit the field on about ``max_texts`` texts, half with and half without a pattern's secret, drawn by a hash."""
-    has = F.col("text").rlike("(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0-9]{12}|[0-9a-f]{32}")
-    texts = docs.where("text is not null").select(has.alias("secret"), (F.xxhash64("doc_id", F.lit(3)) / 2.0**64 + 0.5).alias("draw"), "text")
-    size = {r["secret"]: r["count"] for r in texts.groupBy("secret").count().collect()}
-    share = lambda secret: F.lit(max_texts / 2 / max(1, size.get(secret, 0)))
-    part = F.col("draw") < F.when(F.col("secret"), share(True)).otherwise(share(False))
+def learn(docs: DataFrame, max_announcing: int = 250, max_others: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """Fit the field on a sample drawn by a hash: about so many texts with a word that announces secrets, and so many others."""
+    low = F.lower("text")
+    announcing = F.greatest(*[F.contains(low, F.lit(w)) for w in (*ASSIGN_WORDS, "akia")])
+    texts = docs.where("text is not null").select(announcing.alias("announcing"), (F.xxhash64("doc_id", F.lit(3)) / 2.0**64 + 0.5).alias("draw"), "text")
+    size = {r["announcing"]: r["count"] for r in texts.groupBy("announcing").count().collect()}
+    share = lambda kind, most: F.lit(most / max(1, size.get(kind, 0)))
+    part = F.col("draw") < F.when(F.col("announcing"), share(True, max_announcing)).otherwise(share(False, max_others))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = Reader()
