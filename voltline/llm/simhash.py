@@ -114,11 +114,10 @@ def first_of_each(docs: DataFrame, size: int = 3, max_bits: int = 2) -> DataFram
     """
     same = F.struct(F.col("id").isNull().alias("none"), "id", "content")
     copies = staged(grouped(docs, size=size, max_bits=max_bits).groupBy("root", same.alias("row")).agg(F.count("*").alias("copies")), "near-copies")
-    first = copies.groupBy(F.col("root").alias("of")).agg(F.min("row").alias("first"))
-    later = copies.join(first, F.col("root") == F.col("of")).where("row <> first").select("row")
+    first = copies.groupBy("root").agg(F.min("row").alias("first")).select("first")
     own = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").cast("long").alias("id"), content().alias("content"))
     rows = docs.select(F.struct("*").alias("doc"), own.alias("own"))
-    rows = rows.join(later, F.col("own").eqNullSafe(F.col("row")), "left_anti")
+    rows = rows.join(first, F.col("own").eqNullSafe(F.col("first")), "left_semi")
     repeated = copies.where("copies > 1").select("row")
     if not repeated.isEmpty():  # the same row loaded more than once
         again = F.col("own").eqNullSafe(F.col("row"))
