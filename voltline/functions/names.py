@@ -13,8 +13,3 @@ def clean_name(name: Column) -> Column:
     ``OutputState_Derated Mode`` becomes ``outputstate_derated_mode``.
     """
     return F.regexp_replace(F.lower(name), "[^a-z0-9]", "_")
-
-
-def strip_spaces(name: Column) -> Column:
-    """Remove every space character."""
-    return F.replace(name, F.lit(" "), F.lit(""))
