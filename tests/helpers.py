@@ -6,7 +6,7 @@ import os
 import tempfile
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,3 +27,11 @@ def ordered_files(df: DataFrame, order_col: str, n_files: int) -> str:
         part.drop("__k").coalesce(1).write.parquet(os.path.join(folder, f"slice-{i:04d}"))
         time.sleep(0.05)
     return os.path.join(folder, "slice-*")
+
+
+def tables_in_parts(spark: SparkSession, folder: str, *names: str) -> str:
+    """A new data folder with some tables of ``folder``, each a folder of three files."""
+    copy = tempfile.mkdtemp(prefix="tables-")
+    for name in names:
+        spark.read.parquet(f"{folder}/{name}.parquet").repartition(3).write.parquet(f"{copy}/{name}.parquet")
+    return copy
